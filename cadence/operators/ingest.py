@@ -70,30 +70,29 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return with_log_fields(split_lines(lines))
 
 
-# Each rule below is one anchored pattern on the line text, so the pushed-down
-# filter reads every line once; the fields are split afterwards, only for the
-# lines kept. Field k (0-based) is preceded by exactly k tabs.
+# A play rule is one anchored pattern on the line text, so the pushed-down
+# filter reads every line once; fields are split afterwards, only for the lines
+# kept. Field k (0-based) is preceded by exactly k tabs.
 
-#: Not a comment, five or more fields, user (field 0) and track id (field 4) non-empty.
-LISTENING_LINE = r"^[^#\t][^\t]*\t[^\t]*\t[^\t]*\t[^\t]*\t[^\t]+"
+FIELD_INDEX = {name: i for i, name in enumerate(LOG_FIELDS)}
 
-#: Not a comment, six or more fields, track id (field 4) non-empty.
-TRACK_LINE = r"^(?!#)[^\t]*\t[^\t]*\t[^\t]*\t[^\t]*\t[^\t]+\t"
 
-#: Not a comment, six or more fields, user and track id non-empty.
-FULL_LINE = r"^[^#\t][^\t]*\t[^\t]*\t[^\t]*\t[^\t]*\t[^\t]+\t"
+def play_line_pattern(min_fields: int, required: tuple[str, ...] = ()) -> str:
+    """Pattern of a non-comment line with ``min_fields`` fields, ``required`` non-empty."""
+    idx = {FIELD_INDEX[c] for c in required}
+    if any(i >= min_fields for i in idx):
+        raise ValueError("a required field must lie within min_fields")
+    parts = [r"[^\t]+" if i in idx else r"[^\t]*" for i in range(min_fields)]
+    return "^(?!#)" + r"\t".join(parts)
 
-#: Not a comment and five or more fields.
-FIVE_FIELD_LINE = r"^(?!#)[^\t]*\t[^\t]*\t[^\t]*\t[^\t]*\t"
 
-#: Not a comment and six or more fields.
-SIX_FIELD_LINE = r"^(?!#)[^\t]*\t[^\t]*\t[^\t]*\t[^\t]*\t[^\t]*\t"
+def plays_with(lines: DataFrame, min_fields: int, *required: str) -> DataFrame:
+    """Non-comment lines with ``min_fields`` or more fields and ``required`` fields set.
 
-_TIME_FIELD = r"^[^\t]*\t([^\t]*)"
-
-
-def lines_matching(lines: DataFrame, pattern: str) -> DataFrame:
-    """Lines whose text matches ``pattern``, with fields split and named."""
+    Columns: the input's, plus ``text``, ``fields``, ``field_count`` and the
+    named log fields (``track_name`` is null on five-field lines).
+    """
+    pattern = play_line_pattern(min_fields, tuple(required))
     kept = lines.withColumn("text", line_text("line")).where(F.col("text").rlike(pattern))
     return with_log_fields(
         kept.withColumn("fields", split_fields("text")).withColumn("field_count", F.size("fields"))
@@ -101,32 +100,33 @@ def lines_matching(lines: DataFrame, pattern: str) -> DataFrame:
 
 
 def log_records(lines: DataFrame, min_fields: int) -> DataFrame:
-    """Non-comment lines with at least ``min_fields`` (5 or 6) fields, fields named."""
-    patterns = {5: FIVE_FIELD_LINE, 6: SIX_FIELD_LINE}
-    return lines_matching(lines, patterns[min_fields])
+    """Non-comment lines with at least ``min_fields`` fields, fields named."""
+    return plays_with(lines, min_fields)
 
 
 def listening_plays(lines: DataFrame) -> DataFrame:
     """Plays with a known user and track id: five or more fields, both non-empty."""
-    return lines_matching(lines, LISTENING_LINE)
+    return plays_with(lines, 5, "user_id", "track_id")
 
 
 def track_plays(lines: DataFrame) -> DataFrame:
     """Plays that count for a track: six or more fields and a non-empty track id."""
-    return lines_matching(lines, TRACK_LINE)
+    return plays_with(lines, 6, "track_id")
 
 
 def full_plays(lines: DataFrame) -> DataFrame:
     """Six-field plays with user and track id, whatever their time says."""
-    return lines_matching(lines, FULL_LINE)
+    return plays_with(lines, 6, "user_id", "track_id")
+
+
+_TIME_FIELD = r"^[^\t]*\t([^\t]*)"
 
 
 def session_plays(lines: DataFrame) -> DataFrame:
     """Plays usable for sessions: six fields, user, track and a readable UTC time."""
     text = line_text("line")
-    kept = lines.where(
-        text.rlike(FULL_LINE) & parse_log_time(F.regexp_extract(text, _TIME_FIELD, 1)).isNotNull()
-    )
+    readable = parse_log_time(F.regexp_extract(text, _TIME_FIELD, 1)).isNotNull()
+    kept = lines.where(text.rlike(play_line_pattern(6, ("user_id", "track_id"))) & readable)
     return with_event_time(full_plays(kept))
 
 
