@@ -34,12 +34,12 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return ("f", float(f"{v:.9g}"))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "__int__") and not isinstance(v, (str, bool)):
         try:
             if int(v) == v:
