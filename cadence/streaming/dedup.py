@@ -3,8 +3,8 @@
 A client may send the same event (same ``event_id``) again, seconds or days
 later. The stream keeps, per ``event_id``, the copy with the earliest
 ``received_at``; ties go to the smallest ``played_at``, then ``track_id``,
-then ``user_id``, nulls last. A copy arriving in a later micro-batch never
-adds a row.
+then ``user_id``, then the other columns, nulls last in each. A copy arriving
+in a later micro-batch never adds a row.
 
 It is a streaming aggregation in update mode, run in the JVM: per key the
 state holds the best copy so far and the first and last micro-batch that saw
@@ -26,17 +26,29 @@ EVENT_COLUMNS = [f.name for f in schemas.SCROBBLE_EVENTS.fields]
 _VALUE_COLUMNS = [c for c in EVENT_COLUMNS if c != "event_id"]
 
 
+#: Columns compared, nulls last, after ``received_at`` to choose among copies:
+#: the stated tie-break (played_at, track_id, user_id), then every other column,
+#: so copies equal on those keys resolve to the most complete one.
+TIE_BREAK = (
+    "played_at",
+    "track_id",
+    "user_id",
+    "track_name",
+    "artist_id",
+    "artist_name",
+    "ms_played",
+    "client",
+    "context",
+    "context.kind",
+    "context.ref",
+)
+
+
 def _best_copy_key():
-    def nulls_last(c: str):
-        return [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-
-    return F.struct(
-        F.col("received_at").alias("_received_at"),
-        *nulls_last("played_at"),
-        *nulls_last("track_id"),
-        *nulls_last("user_id"),
-        *[F.col(c).alias(f"v_{c}") for c in _VALUE_COLUMNS],
-    )
+    parts = [F.col("received_at").alias("_received_at")]
+    for i, c in enumerate(TIE_BREAK):
+        parts += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_k{i}")]
+    return F.struct(*parts, *[F.col(c).alias(f"v_{c}") for c in _VALUE_COLUMNS])
 
 
 def first_copies(events: DataFrame) -> DataFrame:

@@ -225,7 +225,10 @@ dedup AS (
     SELECT * FROM scrobble_events
     QUALIFY row_number() OVER (
         PARTITION BY event_id
-        ORDER BY received_at, played_at NULLS LAST, track_id NULLS LAST, user_id NULLS LAST) = 1
+        ORDER BY received_at, played_at NULLS LAST, track_id NULLS LAST, user_id NULLS LAST,
+                 track_name NULLS LAST, artist_id NULLS LAST, artist_name NULLS LAST,
+                 ms_played NULLS LAST, client NULLS LAST, context IS NULL,
+                 context.kind NULLS LAST, context.ref NULLS LAST) = 1
 ),
 ev AS (
     SELECT event_id, user_id, track_id, track_name, artist_id, artist_name,
