@@ -21,7 +21,7 @@ LOG_TIME_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})(?:\D|$)"
 def line_text(line: Column | str = "line") -> Column:
     """The line without one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(text: Column | str) -> Column:
@@ -41,12 +41,10 @@ def parse_log_time(raw: Column | str) -> Column:
 
     Only the leading ``LOG_TIME_PATTERN`` counts. Impossible dates and times
     (30 February, month 13, hour 24 or 25, second 60) give null rather than
-    rolling over. The prefix is parsed with an explicit ``Z`` offset, so the
-    result does not depend on the session time zone.
+    rolling over. The prefix is cast with an explicit ``Z`` offset, so the
+    result does not depend on the session time zone; Spark's string-to-
+    timestamp cast accepts one- or two-digit fields.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
     prefix = F.regexp_extract(c, LOG_TIME_PATTERN, 1)
-    return F.when(
-        prefix != "",
-        F.try_to_timestamp(F.concat(prefix, F.lit("Z")), F.lit("y-M-d'T'H:m:sX")),
-    )
+    return F.when(prefix != "", F.concat(prefix, F.lit("Z")).try_cast("timestamp"))
