@@ -49,18 +49,24 @@ def assign_sessions(
     order_cols: Sequence[str] = ("track_id",),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     session_col: str = "session_id",
+    micros_col: str | None = None,
 ) -> DataFrame:
     """Add ``session_id`` (1, 2, ... per user) to plays with a non-null time.
 
     ``order_cols`` break ties between plays of the same instant; identical
-    rows share a session whichever of them comes first.
+    rows share a session whichever of them comes first. With ``micros_col``
+    the play time is also kept as epoch microseconds under that name.
     """
     gap_us = int(gap_seconds * _US)
     bucket_us = int(bucket_seconds * _US)
     keys = [user_col]
+    # Stated up front, the non-null keys hold for both uses of the plays
+    # below, so Spark plans the same exchange for both and runs it once.
+    plays = plays.where(F.col(user_col).isNotNull() & F.col(ts_col).isNotNull())
     p = plays.withColumn("_us", F.unix_micros(F.col(ts_col))).withColumn(
         "_b", F.floor(F.col("_us") / F.lit(bucket_us))
     )
+    p = p.where(F.col("_b").isNotNull())
     w_bucket = Window.partitionBy(*keys, "_b").orderBy("_us", *order_cols)
     prev = F.lag("_us").over(w_bucket)
     p = p.withColumn(
@@ -71,10 +77,14 @@ def assign_sessions(
     )
 
     w_user = Window.partitionBy(*keys).orderBy("_b")
+    # The summary also counts every other column the plays carry, so both
+    # uses of ``p`` need the same columns and share one scan and exchange.
+    carried = [c for c in p.columns if c not in (*keys, "_b", "_us", "_brk", *order_cols)]
     summary = p.groupBy(*keys, "_b").agg(
         F.min("_us").alias("_first"),
         F.max("_us").alias("_last"),
         F.coalesce(F.sum("_brk"), F.lit(0)).alias("_inner"),
+        *[F.count(F.col(c)).alias(f"_carried{i}") for i, c in enumerate(carried)],
     )
     prev_last = F.lag("_last").over(w_user)
     summary = summary.withColumn(
@@ -97,9 +107,10 @@ def assign_sessions(
     # Default frame of an ordered window is RANGE UNBOUNDED PRECEDING .. CURRENT
     # ROW, so rows tied on the whole order key get the same running sum.
     session = (F.col("_offset") + F.sum("_flag").over(w_bucket)).cast("long")
-    return tagged.withColumn(session_col, session).drop(
-        "_us", "_b", "_brk", "_head", "_offset", "_flag"
-    )
+    out = tagged.withColumn(session_col, session)
+    if micros_col:
+        out = out.withColumnRenamed("_us", micros_col)
+    return out.drop("_us", "_b", "_brk", "_head", "_offset", "_flag")
 
 
 def sessionize(
@@ -116,15 +127,20 @@ def sessionize(
     track ids ordered by ``(ts, track_id)``. Each name in ``payload_cols`` adds
     an array ``<name>s`` aligned with ``tracks``.
     """
-    tagged = assign_sessions(plays, gap_seconds, bucket_seconds=bucket_seconds)
+    cols = ["user_id", "ts", "track_id", *payload_cols]
+    tagged = assign_sessions(
+        plays.select(*cols), gap_seconds, bucket_seconds=bucket_seconds, micros_col="_t"
+    )
+    # Times travel as epoch microseconds: the plan then reads the same
+    # columns on both sides of the session numbering.
     item = F.struct(
-        F.col("ts").alias("ts"),
+        F.col("_t").alias("t"),
         F.col("track_id").alias("track_id"),
         *[F.col(c).alias(c) for c in payload_cols],
     )
     agg = tagged.groupBy("user_id", "session_id").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("stop_ts"),
+        F.min("_t").alias("_start"),
+        F.max("_t").alias("_stop"),
         F.count(F.lit(1)).alias("size"),
         F.sort_array(F.collect_list(item)).alias("_items"),
     )
@@ -132,8 +148,8 @@ def sessionize(
     return agg.select(
         "user_id",
         "session_id",
-        "start_ts",
-        "stop_ts",
+        F.timestamp_micros("_start").alias("start_ts"),
+        F.timestamp_micros("_stop").alias("stop_ts"),
         "size",
         F.col("_items.track_id").alias("tracks"),
         *extra,

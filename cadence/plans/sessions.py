@@ -43,7 +43,7 @@ def all_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAUL
 
 def play_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid play with its listener's session number (20-minute gap)."""
-    plays = valid_session_plays(spark, tables_dir)
+    plays = valid_session_plays(spark, tables_dir).select("line_id", "user_id", "ts", "track_id")
     return assign_sessions(plays).select("line_id", "user_id", "ts", "track_id", "session_id")
 
 
