@@ -131,10 +131,12 @@ def stream_dedup_scrobbles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_track_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track id: plays and distinct listeners, kept current from the feed."""
     return _complete(spark, tables_dir, "track_play_counts", feeds.track_play_counts)
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed sessions per listener (20-minute gap); late events join or merge sessions."""
     return _complete(
         spark, tables_dir, "user_sessions", feeds.user_sessions, feeds.finish_sessions
     )
@@ -156,10 +158,12 @@ def _top_hourly(batch: DataFrame, n: int = 10) -> DataFrame:
 
 
 def stream_hourly_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most played tracks of each event-time hour."""
     return _complete(spark, tables_dir, "hourly_top_tracks", feeds.hourly_track_plays, _top_hourly)
 
 
 def stream_active_listeners_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listeners in one-hour windows starting every 15 minutes."""
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select(
             F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "listeners"
@@ -171,18 +175,22 @@ def stream_active_listeners_sliding(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side output of events received more than a day after they were played."""
     return _append(spark, tables_dir, "late_arrivals", feeds.late_arrivals)
 
 
 def stream_daily_listening_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and minutes listened per listener and UTC day."""
     return _complete(spark, tables_dir, "daily_listening_time", feeds.daily_listening_time)
 
 
 def stream_short_play_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track: plays, plays stopped within 30 seconds, and their share."""
     return _complete(spark, tables_dir, "short_play_share", feeds.short_play_share)
 
 
 def stream_client_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct listeners per UTC day and client platform."""
     return _complete(spark, tables_dir, "client_mix", feeds.client_mix)
 
 
