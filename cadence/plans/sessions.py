@@ -117,11 +117,15 @@ SHORTEST_SESSIONS_SQL = _ranked_sessions_sql("size, user_id, session_id", TOP_N)
 def session_export_job(
     spark: SparkSession, tables_dir: str, n: int = TOP_N, target: str | None = None
 ) -> DataFrame:
-    """Publish the top ``n`` sessions as store documents, replacing the snapshot."""
+    """Publish the top ``n`` sessions as store documents, replacing the snapshot.
+
+    Returns the published snapshot; :func:`cadence.sources.snapshots.read_snapshot`
+    reads the current one of ``target`` later.
+    """
     target = target or store_dir(spark, "top_sessions")
     top = rank_largest_sessions(all_sessions(spark, tables_dir), n)
-    publish_documents(session_documents(top), target)
-    return read_result(spark, target, schemas.SESSION_DOCS)
+    folder = publish_documents(session_documents(top), target)
+    return read_result(spark, folder, schemas.SESSION_DOCS)
 
 
 def _documents_sql(where: str) -> str:
@@ -152,8 +156,8 @@ FROM top"""
 def publish_all_sessions(spark: SparkSession, tables_dir: str, target: str | None = None):
     """Publish every session as a store document, replacing the snapshot."""
     target = target or store_dir(spark, "all_sessions")
-    publish_documents(session_documents(all_sessions(spark, tables_dir)), target)
-    return read_result(spark, target, schemas.SESSION_DOCS)
+    folder = publish_documents(session_documents(all_sessions(spark, tables_dir)), target)
+    return read_result(spark, folder, schemas.SESSION_DOCS)
 
 
 PUBLISH_ALL_SESSIONS_SQL = _documents_sql("")
@@ -165,8 +169,8 @@ def export_sessions_json_lines(spark: SparkSession, tables_dir: str, target: str
     Returns ``user, id, doc`` read back from the written files.
     """
     target = target or store_dir(spark, "all_sessions_json")
-    export_json_lines(session_documents(all_sessions(spark, tables_dir)), target)
-    written = spark.read.text(target)
+    folder = export_json_lines(session_documents(all_sessions(spark, tables_dir)), target)
+    written = spark.read.text(folder)
     key = F.from_json("value", "id bigint, user string")
     return written.select(key["user"].alias("user"), key["id"].alias("id"), F.col("value").alias("doc"))
 

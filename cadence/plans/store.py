@@ -44,8 +44,8 @@ def session_store_dedup(spark: SparkSession, tables_dir: str, target: str | None
     """One document per session, written as the store's deduplicated table."""
     target = target or store_dir(spark, "session_store_dedup")
     canonical = st.dedup_documents(tables.session_store(spark, tables_dir))
-    publish_documents(canonical, target)
-    return read_result(spark, target, schemas.SESSION_STORE)
+    folder = publish_documents(canonical, target)
+    return read_result(spark, folder, schemas.SESSION_STORE)
 
 
 SESSION_STORE_DEDUP_SQL = (

@@ -1,9 +1,11 @@
 """Publishing session documents to a queryable store.
 
 A store here is a folder of documents: Parquet for lookups with pushdown, or
-JSON lines for an external search indexer to bulk-load. Publishing replaces
-the previous snapshot, so running a publish twice leaves one copy of each
-document. The write is a map-only job: no shuffle.
+JSON lines for an external search indexer to bulk-load. Publishing writes a
+new snapshot that replaces the previous one for every reader (see
+:mod:`cadence.sources.snapshots`), so running a publish twice still shows one
+copy of each document; nothing earlier is deleted. The write is a map-only
+job: no shuffle.
 """
 
 from __future__ import annotations
@@ -11,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.sources.snapshots import write_snapshot
+
 #: Order of the keys of a published session document.
 DOCUMENT_FIELDS = ("id", "start", "stop", "tracks", "count", "user")
 
 
 def publish_documents(docs: DataFrame, target: str, format: str = "parquet", **options) -> str:
-    """Replace the snapshot at ``target`` with ``docs``."""
-    docs.write.mode("overwrite").format(format).options(**options).save(target)
-    return target
+    """Publish ``docs`` as the new current snapshot of ``target``; return its folder."""
+    return write_snapshot(docs, target, format, **options)
 
 
 def json_documents(docs: DataFrame) -> DataFrame:
@@ -28,6 +31,5 @@ def json_documents(docs: DataFrame) -> DataFrame:
 
 
 def export_json_lines(docs: DataFrame, target: str) -> str:
-    """Write one JSON document per line under ``target``, replacing earlier output."""
-    json_documents(docs).select("doc").write.mode("overwrite").text(target)
-    return target
+    """Write one JSON document per line as the new current export of ``target``."""
+    return write_snapshot(json_documents(docs).select("doc"), target, "text")

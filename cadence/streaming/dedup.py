@@ -10,8 +10,10 @@ It is a streaming aggregation in update mode, run in the JVM: per key the
 state holds the best copy so far and the first and last micro-batch that saw
 the key (Spark's batch timestamp). A key is new in a batch exactly when both
 equal that batch's timestamp; only those rows are written. Each micro-batch
-writes its own ``batch_id=N`` folder, replaced if the batch is replayed after
-a failure, so output is exactly-once together with the checkpointed state.
+writes its own ``batch_id=N`` folder. A batch replayed after a failure finds
+its folder complete (Spark's ``_SUCCESS`` marker) when only the offset commit
+was lost, and writes nothing; only a folder this query left incomplete is
+rewritten. Output is exactly-once together with the checkpointed state.
 """
 
 from __future__ import annotations
@@ -74,8 +76,13 @@ def new_events(updates: DataFrame) -> DataFrame:
 def start_dedup(events: DataFrame, target: str, checkpoint: str, *, available_now: bool = True):
     """Start the dedup query writing distinct events below ``target``."""
 
+    from cadence.sources.snapshots import exists
+
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        new_events(updates).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        folder = f"{target}/batch_id={batch_id}"
+        if exists(updates.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        new_events(updates).write.mode("overwrite").parquet(folder)
 
     writer = (
         first_copies(events)

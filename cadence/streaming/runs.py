@@ -7,8 +7,8 @@ the session's checkpoint folder, keyed by the input folder, so a second run
 resumes where the first stopped: it reads only new files and never counts an
 event twice.
 
-Aggregates run in complete mode: each micro-batch replaces the result table
-with the current totals. Side outputs (late events, watermarked sessions)
+Aggregates run in complete mode: each micro-batch publishes the current
+totals as a new snapshot of the result table (:mod:`cadence.sources.snapshots`). Side outputs (late events, watermarked sessions)
 append through Spark's exactly-once file sink.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from cadence import schemas
 from cadence.config import checkpoint_root, store_dir, use_utc
 from cadence.operators.ranking import top_k_per_group
+from cadence.sources.snapshots import current_snapshot, write_snapshot
 from cadence.streaming import dedup, feeds
 
 FEED_TABLE = "scrobble_events"
@@ -64,7 +65,7 @@ def deduplicated_events(spark: SparkSession, tables_dir: str) -> str:
     target = f"{root}/events"
     dedup.wait(dedup.start_dedup(feed_stream(spark, tables_dir), target, f"{root}/checkpoints/dedup"))
     if not _exists(spark, target):
-        spark.createDataFrame([], schemas.SCROBBLE_EVENTS).write.mode("overwrite").parquet(
+        spark.createDataFrame([], schemas.SCROBBLE_EVENTS).write.mode("errorifexists").parquet(
             f"{target}/batch_id=-1"
         )
     return target
@@ -90,7 +91,7 @@ def _complete(
     finish = finish or (lambda df: df)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(out)
+        write_snapshot(finish(batch), out, order=batch_id)
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -100,9 +101,10 @@ def _complete(
         .start()
     )
     dedup.wait(query)
-    if not _exists(spark, out):
-        finish(spark.createDataFrame([], totals.schema)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    current = current_snapshot(spark, out)
+    if current is None:
+        current = write_snapshot(finish(spark.createDataFrame([], totals.schema)), out, order=0)
+    return spark.read.parquet(current)
 
 
 def _append(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
