@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The reference gap between sessions: 20 minutes.
+#: The default gap between sessions: 20 minutes.
 DEFAULT_GAP_SECONDS = 20 * 60
 
 #: Width of the time buckets that partition one listener's plays.

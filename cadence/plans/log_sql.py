@@ -75,5 +75,5 @@ sessions AS (
 )"""
 
 
-#: Sessions with the reference 20-minute gap.
+#: Sessions with the standard 20-minute gap.
 SESSIONS_CTE = sessions_cte(20)

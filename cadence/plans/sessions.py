@@ -1,6 +1,6 @@
 """Session jobs: tag plays, build sessions, rank them and publish documents.
 
-Sessions follow the reference rule: a listener's plays ordered by
+Sessions follow one rule: a listener's plays ordered by
 ``(ts, track_id)``; a play more than the gap after the previous one opens a
 new session. See :mod:`cadence.operators.sessions` for how the work is spread
 when one listener holds a large share of the log.
