@@ -56,12 +56,16 @@ def assign_sessions(
     ``order_cols`` break ties between plays of the same instant; identical
     rows share a session whichever of them comes first. With ``micros_col``
     the play time is also kept as epoch microseconds under that name.
+    Columns beyond user, time and order columns are carried along; they make
+    Spark scan and shuffle the plays a second time for the summary.
     """
     gap_us = int(gap_seconds * _US)
     bucket_us = int(bucket_seconds * _US)
     keys = [user_col]
-    # Stated up front, the non-null keys hold for both uses of the plays
-    # below, so Spark plans the same exchange for both and runs it once.
+    # ``p`` feeds both the per-bucket summary and the final numbering. Stating
+    # the non-null keys up front gives both uses the same filters; when the
+    # caller passes only the user, time and order columns (as ``sessionize``
+    # does) both also read the same columns, and Spark runs the exchange once.
     plays = plays.where(F.col(user_col).isNotNull() & F.col(ts_col).isNotNull())
     p = plays.withColumn("_us", F.unix_micros(F.col(ts_col))).withColumn(
         "_b", F.floor(F.col("_us") / F.lit(bucket_us))
@@ -77,14 +81,10 @@ def assign_sessions(
     )
 
     w_user = Window.partitionBy(*keys).orderBy("_b")
-    # The summary also counts every other column the plays carry, so both
-    # uses of ``p`` need the same columns and share one scan and exchange.
-    carried = [c for c in p.columns if c not in (*keys, "_b", "_us", "_brk", *order_cols)]
     summary = p.groupBy(*keys, "_b").agg(
         F.min("_us").alias("_first"),
         F.max("_us").alias("_last"),
         F.coalesce(F.sum("_brk"), F.lit(0)).alias("_inner"),
-        *[F.count(F.col(c)).alias(f"_carried{i}") for i, c in enumerate(carried)],
     )
     prev_last = F.lag("_last").over(w_user)
     summary = summary.withColumn(
