@@ -79,3 +79,38 @@ def test_late_event_merges_sessions(spark, scratch):
     assert [r.event_id for r in late] == ["e4"]
     mix = {(r.platform, r.events) for r in feeds.client_mix(events).collect()}
     assert ("ios", 2) in mix and (None, 1) in mix
+
+
+def test_watermark_finalizes_sessions_and_drops_too_late_events(spark, scratch):
+    feed = scratch + "/feed"
+    os.makedirs(feed)
+
+    def ev(i, played, received):
+        return (f"w{i}", "u9", f"t{i}", "T", "a", "A", t(played), t(received), 1000, "ios 1", None)
+
+    # Two sessions on one day, then an event three hours later that moves the watermark past them.
+    _write(spark, feed, "part-1.parquet", [
+        ev(1, "2021-05-04 08:00:00", "2021-05-04 08:00:01"),
+        ev(2, "2021-05-04 08:10:00", "2021-05-04 08:10:01"),
+        ev(3, "2021-05-04 09:00:00", "2021-05-04 09:00:01"),
+        ev(4, "2021-05-04 12:00:00", "2021-05-04 12:00:01"),
+    ])
+    reader = spark.readStream.schema(schemas.SCROBBLE_EVENTS).option("maxFilesPerTrigger", 1)
+    out = scratch + "/sessions"
+    build = feeds.finish_sessions(feeds.watermarked_sessions(reader.parquet(feed)))
+
+    def run():
+        q = (
+            build.writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", scratch + "/ckpt")
+            .trigger(availableNow=True)
+            .start(out)
+        )
+        dedup.wait(q)
+        return sorted((r.session_start, r.plays) for r in spark.read.parquet(out).collect())
+
+    assert run() == [(t("2021-05-04 08:00:00"), 2), (t("2021-05-04 09:00:00"), 1)]
+    # Played at 08:15 but arriving after the watermark passed 08:00-08:30: dropped.
+    _write(spark, feed, "part-2.parquet", [ev(5, "2021-05-04 08:15:00", "2021-05-04 13:00:00")])
+    assert run() == [(t("2021-05-04 08:00:00"), 2), (t("2021-05-04 09:00:00"), 1)]
