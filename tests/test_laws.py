@@ -88,3 +88,17 @@ def test_session_plan_stays_in_the_jvm(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
     top = sp.rank_largest_sessions(s, 100)
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sessions_equal_session_windows(spark):
+    plays = _plays(spark).cache()
+    for gap_seconds, gap in ((1200, "20 minutes"), (12 * 3600, "12 hours")):
+        ours = sorted(
+            tuple(r)
+            for r in sessionize(plays, gap_seconds).select("user_id", "start_ts", "stop_ts", "size").collect()
+        )
+        windows = plays.groupBy("user_id", F.session_window("ts", gap)).agg(
+            F.min("ts").alias("start_ts"), F.max("ts").alias("stop_ts"), F.count(F.lit(1)).alias("size")
+        )
+        theirs = sorted(tuple(r) for r in windows.select("user_id", "start_ts", "stop_ts", "size").collect())
+        assert ours == theirs
