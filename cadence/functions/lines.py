@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 LOG_TIME_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})(?:\D|$)"
 
 
+#: The same prefix for the time field (field 1) matched on a whole line, so a
+#: filter can test it with one pattern instead of splitting the line first.
+LINE_TIME_PATTERN = r"^[^\t]*\t(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})(?!\d)"
+
+
 def line_text(line: Column | str = "line") -> Column:
     """The line without one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
@@ -36,6 +41,11 @@ def field(fields: Column | str, i: int) -> Column:
     return F.get(c, i)
 
 
+def parse_time_prefix(prefix: Column) -> Column:
+    """UTC time of an extracted ``LOG_TIME_PATTERN`` prefix; null for '' or impossible."""
+    return F.when(prefix != "", F.concat(prefix, F.lit("Z")).try_cast("timestamp"))
+
+
 def parse_log_time(raw: Column | str) -> Column:
     """Event time of a log field, read as UTC; null when absent or impossible.
 
@@ -46,5 +56,4 @@ def parse_log_time(raw: Column | str) -> Column:
     timestamp cast accepts one- or two-digit fields.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    prefix = F.regexp_extract(c, LOG_TIME_PATTERN, 1)
-    return F.when(prefix != "", F.concat(prefix, F.lit("Z")).try_cast("timestamp"))
+    return parse_time_prefix(F.regexp_extract(c, LOG_TIME_PATTERN, 1))

@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.lines import field, line_text, parse_log_time, split_fields
+from cadence.functions.lines import (
+    LINE_TIME_PATTERN,
+    field,
+    line_text,
+    parse_log_time,
+    parse_time_prefix,
+    split_fields,
+)
 
 #: Reasons a line cannot serve as a session play, in the order they are tested.
 REJECT_REASONS = ("comment", "empty", "fields", "no_user", "no_track", "bad_time")
@@ -119,13 +126,10 @@ def full_plays(lines: DataFrame) -> DataFrame:
     return plays_with(lines, 6, "user_id", "track_id")
 
 
-_TIME_FIELD = r"^[^\t]*\t([^\t]*)"
-
-
 def session_plays(lines: DataFrame) -> DataFrame:
     """Plays usable for sessions: six fields, user, track and a readable UTC time."""
     text = line_text("line")
-    readable = parse_log_time(F.regexp_extract(text, _TIME_FIELD, 1)).isNotNull()
+    readable = parse_time_prefix(F.regexp_extract(text, LINE_TIME_PATTERN, 1)).isNotNull()
     kept = lines.where(text.rlike(play_line_pattern(6, ("user_id", "track_id"))) & readable)
     return with_event_time(full_plays(kept))
 
