@@ -93,6 +93,18 @@ def play_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Distinct values of ``col`` numbered 0, 1, ... (ALS needs integer ids).
+
+    ``zipWithIndex`` numbers each partition in place after counting the
+    partitions' sizes, so no task sees more than its own share of values.
+    The values are sorted first, which makes the numbering reproducible.
+    """
+    values = df.select(col).distinct().orderBy(col)
+    pairs = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
+    return df.sparkSession.createDataFrame(pairs, f"{col} string, {out} int")
+
+
 def recommend_unplayed(
     feedback: DataFrame, n: int = 10, rank: int = 16, reg: float = 0.05, alpha: float = 20.0, seed: int = 42
 ) -> DataFrame:
@@ -103,10 +115,8 @@ def recommend_unplayed(
     played tracks ``n`` remain whenever the catalog allows; users are grouped
     in tiers by that number so no global candidate cap is needed.
     """
-    users = feedback.select("user_id").distinct()
-    items = feedback.select("track_id").distinct()
-    uidx = users.withColumn("u", F.dense_rank().over(Window.orderBy("user_id")) - 1)
-    iidx = items.withColumn("i", F.dense_rank().over(Window.orderBy("track_id")) - 1)
+    uidx = dense_ids(feedback, "user_id", "u")
+    iidx = dense_ids(feedback, "track_id", "i")
     data = (
         feedback.join(uidx, "user_id")
         .join(iidx, "track_id")
