@@ -102,3 +102,16 @@ def test_sessions_equal_session_windows(spark):
         )
         theirs = sorted(tuple(r) for r in windows.select("user_id", "start_ts", "stop_ts", "size").collect())
         assert ours == theirs
+
+
+def test_bucketed_numbering_equals_per_listener_window(spark):
+    plays = _plays(spark).cache()
+    busiest = plays.groupBy("user_id").count().orderBy(F.col("count").desc()).first()
+    assert busiest["count"] > 0.05 * plays.count()  # the tables hold one very active listener
+    w = Window.partitionBy("user_id").orderBy("ts", "track_id")
+    prev = F.lag(F.unix_seconds("ts")).over(w)
+    brk = F.when(prev.isNull() | (F.unix_seconds("ts") - prev > 1200), 1).otherwise(0)
+    naive = plays.withColumn("_brk", brk).withColumn("session_id", F.sum("_brk").over(w))
+    want = sorted(map(tuple, naive.select("line_id", "session_id").collect()))
+    got = sorted(map(tuple, assign_sessions(plays).select("line_id", "session_id").collect()))
+    assert got == want
