@@ -94,13 +94,17 @@ def similar_tracks(spark: SparkSession, tables_dir: str, n: int = 10, min_common
     """For each track, the ``n`` tracks with the most similar listener sets (cosine).
 
     Only tracks with at least ``min_common`` listeners can have a candidate,
-    so the others are dropped before the pairs are counted (exact).
+    and only listeners with two such tracks form a pair, so the rest is
+    dropped before the pairs are counted (exact).
     """
     use_utc(spark)
     p = ing.listening_plays(tables.play_lines(spark, tables_dir))
     pairs = p.select("user_id", "track_id").distinct()
     reach = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("_l"))
     pairs = pairs.join(reach.where(F.col("_l") >= min_common).select("track_id"), "track_id", "left_semi")
+    # A listener left with one track forms no pair; dropping them is exact.
+    breadth = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_t"))
+    pairs = pairs.join(breadth.where(F.col("_t") >= 2).select("user_id"), "user_id", "left_semi")
     common = g.pair_counts(pairs, ["user_id"], "track_id", "a", "b").where(F.col("n") >= min_common)
     both = common.select("a", "b", "n").union(common.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     la = reach.select(F.col("track_id").alias("a"), F.col("_l").alias("_la"))
