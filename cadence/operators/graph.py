@@ -189,6 +189,9 @@ def top_pairs(items: DataFrame, group_cols: list[str], item: str, n: int) -> Dat
     t = int(ranked[-1]["_f"]) if ranked else 1
     while True:
         kept = items.join(freq.where(F.col("_f") >= t).select(item), item, "left_semi")
+        # A group left with one item forms no pair; dropping it is exact.
+        sizes = kept.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
+        kept = kept.join(sizes.where(F.col("_k") >= 2).select(*group_cols), list(group_cols), "left_semi")
         counts = pair_counts(kept, group_cols, item, "track_a", "track_b").where(F.col("n") >= t)
         counts = counts.cache()
         if t <= 1 or counts.count() >= n:
