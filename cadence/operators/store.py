@@ -106,3 +106,47 @@ def store_session_summary(docs: DataFrame) -> DataFrame:
         F.min("start").alias("first_start"),
         F.max("stop").alias("last_stop"),
     )
+
+
+def reconcile_documents(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Sessions where a published store and documents rebuilt from the log disagree.
+
+    ``published`` must hold one document per ``(user, id)`` (see
+    :func:`dedup_documents`). One row per disagreeing session with ``status``
+    ``missing`` (rebuilt, not published), ``extra`` (published, not rebuilt) or
+    ``changed`` (both, but start, stop, count or tracks differ), the store's and
+    the log's brief fields side by side, and ``tracks_match`` (null unless both
+    sides exist). Both inputs are keyed uniquely, so the full outer join
+    shuffles on the whole session key and no listener meets in one task.
+    """
+    fields = ("start", "stop", "count", "tracks")
+    pub = published.select(*SESSION_KEY, *[F.col(c).alias("store_" + c) for c in fields])
+    reb = rebuilt.select(*SESSION_KEY, *[F.col(c).alias("log_" + c) for c in fields], F.lit(True).alias("_in_log"))
+    pub = pub.withColumn("_in_store", F.lit(True))
+    both = pub.join(reb, list(SESSION_KEY), "full")
+    same = F.col("store_start").eqNullSafe(F.col("log_start"))
+    for c in fields[1:]:
+        same = same & F.col("store_" + c).eqNullSafe(F.col("log_" + c))
+    status = (
+        F.when(F.col("_in_store").isNull(), F.lit("missing"))
+        .when(F.col("_in_log").isNull(), F.lit("extra"))
+        .when(~same, F.lit("changed"))
+    )
+    tracks_match = F.when(
+        F.col("_in_store") & F.col("_in_log"), F.col("store_tracks").eqNullSafe(F.col("log_tracks"))
+    )
+    return (
+        both.withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select(
+            *SESSION_KEY,
+            "status",
+            "store_start",
+            "log_start",
+            "store_stop",
+            "log_stop",
+            "store_count",
+            "log_count",
+            tracks_match.alias("tracks_match"),
+        )
+    )

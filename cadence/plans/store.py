@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cadence.config import store_dir
 from cadence.operators import store as st
+from cadence.plans.log_sql import SESSIONS_CTE
+from cadence.plans.sessions import all_sessions
 from cadence.sources import tables
 from cadence.sources.results import read_result
 from cadence.sources.store import publish_documents
@@ -191,3 +193,46 @@ SELECT "user", count(*) AS sessions, CAST(sum("count") AS BIGINT) AS plays,
        max("count") AS max_count, min(start) AS first_start, max(stop) AS last_stop
 FROM canonical GROUP BY "user\""""
 )
+
+
+def session_store_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the published store with every session rebuilt from the play log.
+
+    Reports the sessions the store lacks, the documents it holds that the log
+    does not produce, and documents whose times, size or tracks differ; a
+    matching session is left out. The store's canonical document stands for
+    each session.
+    """
+    published = st.dedup_documents(tables.session_store(spark, tables_dir))
+    rebuilt = st.session_documents(all_sessions(spark, tables_dir))
+    return st.reconcile_documents(published, rebuilt)
+
+
+SESSION_STORE_RECONCILE_SQL = (
+    "WITH "
+    + SESSIONS_CTE
+    + ",\n"
+    + CANONICAL_CTE.strip()
+    + """,
+rebuilt AS (
+    SELECT user_id AS "user", session_id AS id, epoch_ms(start_ts) AS start,
+           epoch_ms(stop_ts) AS stop, size AS "count", tracks
+    FROM sessions
+),
+joined AS (
+    SELECT "user", id,
+           c.start AS store_start, r.start AS log_start, c.stop AS store_stop, r.stop AS log_stop,
+           c."count" AS store_count, r."count" AS log_count, c.tracks AS store_tracks,
+           r.tracks AS log_tracks, c.present IS NOT NULL AS in_store, r.present IS NOT NULL AS in_log
+    FROM (SELECT *, true AS present FROM canonical) c
+    FULL OUTER JOIN (SELECT *, true AS present FROM rebuilt) r USING ("user", id)
+)
+SELECT "user", id,
+       CASE WHEN NOT in_store THEN 'missing' WHEN NOT in_log THEN 'extra' ELSE 'changed' END AS status,
+       store_start, log_start, store_stop, log_stop, store_count, log_count,
+       CASE WHEN in_store AND in_log THEN store_tracks IS NOT DISTINCT FROM log_tracks END AS tracks_match
+FROM joined
+WHERE NOT in_store OR NOT in_log
+   OR store_start IS DISTINCT FROM log_start OR store_stop IS DISTINCT FROM log_stop
+   OR store_count IS DISTINCT FROM log_count OR store_tracks IS DISTINCT FROM log_tracks"""
+)

@@ -42,6 +42,7 @@ CASES = [
     ("longest_sessions", store.longest_sessions, store.LONGEST_SESSIONS_SQL),
     ("longest_session", store.longest_session, store.LONGEST_SESSION_SQL),
     ("store_session_summary", store.store_session_summary, store.STORE_SESSION_SUMMARY_SQL),
+    ("session_store_reconcile", store.session_store_reconcile, store.SESSION_STORE_RECONCILE_SQL),
     ("daily_activity", activity.daily_activity, activity.DAILY_ACTIVITY_SQL),
     ("hourly_weekday_profile", activity.hourly_weekday_profile, activity.HOURLY_WEEKDAY_PROFILE_SQL),
     ("monthly_active_listeners", activity.monthly_active_listeners, activity.MONTHLY_ACTIVE_LISTENERS_SQL),
