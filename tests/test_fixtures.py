@@ -202,6 +202,36 @@ def test_documents_and_lookups(spark, log_dir, scratch):
     assert store.sessions_for_user(spark, d, "nobody").count() == 0
 
 
+def test_store_reconcile(spark, log_dir, scratch):
+    docs = {(r.user, r.id): r for r in sessions.publish_all_sessions(spark, log_dir, target=scratch + "/all").collect()}
+    t0, t1 = dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 2)
+
+    def row(key, r, **change):
+        v = {"start": r.start, "stop": r.stop, "count": r["count"], "tracks": r.tracks, **change}
+        return (key, r.user, r.id, v["start"], v["stop"], v["count"], v["tracks"], t0)
+
+    u11, u12, u21, u31 = docs[("u1", 1)], docs[("u1", 2)], docs[("u2", 1)], docs[("u3", 1)]
+    rows = [
+        row("a", u11, tracks=list(reversed(u11.tracks))),
+        row("b", u12),
+        row("c", u21),
+        # A later reload of u2/1 with a wrong size; the first copy stands and agrees.
+        row("d", u21, count=9)[:-1] + (t1,),
+        row("e", u31, stop=u31.stop + 1000),
+        ("f", "u9", 1, 0, 0, 1, ["t1"], t0),
+    ]
+    d = write_table(spark, scratch + "/tables", "session_store", rows)
+    write_play_lines(spark, d, {"scrobbles/2009/05/2009-05-05-a.tsv": LOG})
+    got = {(r.user, r.id): (r.status, r.tracks_match, r.store_count, r.log_count)
+           for r in store.session_store_reconcile(spark, d).collect()}
+    assert got == {
+        ("u1", 1): ("changed", False, 2, 2),
+        ("u3", 1): ("changed", True, 1, 1),
+        ("u3", 2): ("missing", None, None, 1),
+        ("u9", 1): ("extra", None, 1, None),
+    }
+
+
 def test_store_duplicates(spark, scratch):
     rows = [
         ("b", "u1", 1, 0, 10, 2, ["x", "y"], dt.datetime(2023, 1, 2)),
