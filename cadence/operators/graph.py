@@ -71,7 +71,8 @@ def weighted_pagerank(
 
     Scores are the fixed point of ``s(b) = (1-d)/N + d * (sum_a s(a) w(a,b) /
     out(a) + dangling / N)``, where ``dangling`` is the score of nodes with no
-    out-edges; they sum to 1. Iterates until the L1 change is below ``tol``.
+    out-edges; they sum to 1. Iterates until the L1 change is below ``tol``, and
+    raises when ``max_iter`` rounds do not get there.
     """
     spark = edges.sparkSession
     rounds = _Rounds(spark, checkpoint_every)
@@ -90,9 +91,11 @@ def weighted_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
+    # Kept partitioned by source, so that only the scores move in a round.
     share = (
         edges.join(out, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
+        .repartition("src")
         .cache()
     )
     base = (1.0 - damping) / n
@@ -124,42 +127,49 @@ def weighted_pagerank(
         ranks = new
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_iter} rounds (last change {delta})")
     share.unpersist()
     return ranks.select("node", "score")
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 5, max_iter: int = 1000):
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for an undirected graph ``a, b``; component = smallest node id.
 
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Every round relinks each node's larger neighbours to its smallest one, then
+    does the same for the smaller neighbours. Paths shorten by a factor each
+    round, so a chain of ``n`` links takes about ``log n`` rounds. The loop ends
+    when a round changes no link: every node then points at its component.
     """
-    spark = edges.sparkSession
-    rounds = _Rounds(spark, checkpoint_every)
-    ends = edges.select("a", "b").checkpoint(eager=True)
-    both = ends.union(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    # Self-loops let a node keep its own label in the same join as its neighbours'.
-    loops = ends.select("a").union(ends.select("b")).select(F.col("a"), F.col("a").alias("b"))
-    both = both.union(loops).distinct().cache()
-    labels = rounds.keep(both.groupBy("a").agg(F.min("b").alias("label")), 1)
-    for i in range(2, max_iter + 2):
-        new = (
-            both.join(labels.withColumnRenamed("a", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("label"))
-        )
-        new = rounds.keep(new, i)
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "a")
-            .where(F.col("label") != F.col("_old"))
-            .count()
-        )
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    )
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    links = links.distinct().checkpoint()
+    state = _link_state(links)
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        links = (
+            both.where(F.col("b") > F.col("a")).join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        ).distinct()
+        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        joined = links.join(lowest, "a")
+        links = (
+            joined.select("b", "low").union(joined.select("a", "low")).where(F.col("b") != F.col("low")).distinct()
+        ).toDF("a", "b").checkpoint()
+        before, state = state, _link_state(links)
+        if state == before:
             break
-    both.unpersist()
-    return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
+    return nodes.join(links.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component")
+    )
+
+
+def _link_state(links: DataFrame) -> tuple:
+    """Count and order-free digest of a link set, to see whether a round changed it."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def pair_counts(items: DataFrame, group_cols: list[str], item: str, left: str, right: str):

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import Counter
 
+import pytest
+
 from cadence.operators import graph as g
 
 
@@ -47,6 +50,21 @@ def test_components_match_union_find(spark):
     assert got == {x: find(x) for x in parent}
 
 
+def test_long_path_is_one_component(spark):
+    nodes = list(range(2000))
+    random.Random(7).shuffle(nodes)
+    edges = list(zip(nodes, nodes[1:])) + [(5000, 5000)]
+    df = spark.createDataFrame(edges, "a long, b long")
+    got = {r.node: r.component for r in g.connected_components(df).collect()}
+    assert got == {**dict.fromkeys(range(2000), 0), 5000: 5000}
+
+
+def test_pagerank_raises_when_not_converged(spark):
+    df = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 2.0), ("b", "c", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        g.weighted_pagerank(df, max_iter=2)
+
+
 def test_top_pairs_exact(spark):
     groups = {
         "s1": ["a", "b", "c"],
