@@ -44,3 +44,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``start .. start + length - 1``, one range after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def numbered(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """``frame`` sorted by ``order``, with its place from 0 on, without gaps, in ``name``.
+
+    The sort deals rows out by range, and only one count per partition is gathered,
+    so no task holds more than its share, however many rows tie on the first columns.
+    """
+    placed = settled(frame.orderBy(*order)).select("*", F.monotonically_increasing_id().alias("_id"))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(F.shiftright("_id", 33).alias("_part")).agg(F.max(place) + 1).collect()
+    before, total = {}, 0
+    for part, size in sorted(sizes):
+        before[part], total = total, total + size
+    spark = frame.sparkSession
+    offsets = spark.createDataFrame(list(before.items()), "_part long, _before long")
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *frame.columns, (F.col("_before") + place).alias(name)
+    )
