@@ -25,40 +25,59 @@ from cadence.llm.common import numbered, read, settled
 #: A tokenizer that starts each token of a spaced word at the space may be fed such words one by one.
 WORDS = re.compile(r" (?=\S)")
 UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
-#: Encoded words kept by one worker, and the longest word kept.
-KEPT_WORDS, KEPT_LENGTH = 400_000, 48
+#: Encoded words that a worker keeps before it starts anew, and the longest word kept.
+KEPT_WORDS, KEPT_LENGTH = 250_000, 48
+
+
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_encoding(path: str):
+    """The vocabulary of a byte-level BPE tokenizer file, for the faster of the two BPE libraries."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    # Such files write a byte as its character if that is visible, and else as one from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(map(byte.get, t)): i for t, i in tokenizer.get_vocab().items() if t not in special}
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class WordEncoder:
     """Byte-level BPE of whole texts, remembering the ids of words seen before.
 
-    The tokenizer's split pattern always breaks before a space that a visible
-    character follows, so the ids of a text are those of its words in a row.
+    The split pattern always breaks before a space that a visible character
+    follows, so the ids of a text are those of its words in a row.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.encoding = byte_encoding(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, word: str) -> bytes:
+        return array("I", self.encoding.encode(word, allowed_special="all")).tobytes()
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [
-            array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ]
+    def _learn(self, word: str) -> bytes:
+        ids = self.older.get(word) or self._encode(" " + word)
+        if len(word) <= KEPT_LENGTH:
+            self.known[word] = ids
+        return ids
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *words = WORDS.split(text) if UNEVEN_SPACE.search(text) else text.split(" ")
         found = list(map(self.known.get, words))
         if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            fresh = dict(zip(new, self._encode([" " + w for w in new])))
-            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
             if len(self.known) > KEPT_WORDS:
-                self.known.clear()
-            self.known.update((w, ids) for w, ids in fresh.items() if len(w) <= KEPT_LENGTH)
-        return self._encode([first])[0] + b"".join(found)
+                self.known, self.older = {}, self.known
+            found = [self._learn(w) if ids is None else ids for w, ids in zip(words, found)]
+        return self._encode(first) + b"".join(found)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
