@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +39,6 @@ def chunks(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, i
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of all ranges ``start .. start + length - 1``, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def numbered(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """``frame`` sorted by ``order``, with its place from 0 on, without gaps, in ``name``.
 

@@ -8,23 +8,24 @@ of one trigger cover together.
 
 The dictionary of phrases and the parse give the order of the corpus in two steps.
 Windows of different triggers cannot be equal, so they are first ordered by
-trigger. If a phrase occurs again as a whole, all its windows repeat. Only where
-phrases share the trigger but differ are their single windows compared, and of
-equal phrases one is enough. Everything is counted by hash, so a passage that
+trigger. If a phrase occurs again as a whole, all its windows repeat. Only phrases
+that share the trigger but differ are cut further: into short runs of windows, told
+apart by the bytes that all windows of a run have in common, and where these recur
+again, into single windows. Of equal phrases one is enough. Everything is counted by hash, so a passage that
 stands in a third of all texts is never gathered in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import chunks, ranges, read, row_key, settled
+from cadence.llm.common import chunks, read, row_key, settled
 
 #: Multiplier of the rolling hash and its inverse modulo 2**64; bytes that a trigger looks at.
 BASE = 0x9E3779B97F4A7C15
@@ -80,10 +81,11 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def phrases(text: bytes, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``start, count, trigger, phrase`` of runs of windows with a common trigger.
+    """``start, count, at, trigger, phrase`` of runs of windows with a common trigger.
 
-    A run has ``count`` windows of ``size`` bytes, from ``start`` on. ``trigger``
-    and ``phrase`` are hashes; ``phrase`` also covers where the trigger stands.
+    A run has ``count`` windows of ``size`` bytes, from ``start`` on, and its
+    trigger stands ``at``. ``trigger`` and ``phrase`` are hashes; ``phrase`` also
+    covers where the trigger stands.
     """
     gram = min(GRAM, size)
     place_bits = np.uint64(21)
@@ -98,8 +100,27 @@ def phrases(text: bytes, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         count = np.diff(np.append(start, len(at)))
         trigger = at[start]
         phrase = hashes.of(start, start + count - 1 + size)
-        shape = ((trigger - start) * CHUNK + count).astype(np.uint64)
-        yield start + first, count, grams[trigger], _mix(phrase + _mix(shape))
+        yield start + first, count, trigger + first, grams[trigger], _shaped(phrase, trigger - start, count)
+
+
+def _shaped(span: np.ndarray, ahead: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return _mix(span + _mix((ahead * CHUNK + count).astype(np.uint64)))
+
+
+def shorter_runs(text: bytes, size: int, width: int, run: dict) -> tuple[np.ndarray, ...]:
+    """A run from :func:`phrases` cut into runs of up to ``width`` windows, in the same columns.
+
+    The new trigger is what all windows at these distances from the old one share.
+    """
+    start, count, at = run["start"], run["count"], run["at"]
+    hashes = Hashes(np.frombuffer(text, np.uint8)[start : start + count - 1 + size])
+    band = (at - start - np.arange(count)) // width
+    first = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+    counts, band = np.diff(np.append(first, count)), band[first]
+    shared = at - start - band * width
+    trigger = _mix(hashes.of(shared, shared - width + 1 + size) + _mix((band + run["trigger"]).view(np.uint64)))
+    phrase = _shaped(hashes.of(first, first + counts - 1 + size), shared - first, counts)
+    return first + start, counts, np.full(len(first), at), trigger, phrase
 
 
 def _long(x: np.ndarray) -> pa.Array:
@@ -112,49 +133,51 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     ``documents`` has ``doc``, a key of the row's content, and ``text``.
     """
 
+    names = ["doc", "start", "count", "at", "trigger", "phrase", "copies"]
+    schema = ", ".join(f"{n} long" for n in names)
+
+    def rows(doc: int, columns: tuple[np.ndarray, ...], copies: int) -> pa.RecordBatch:
+        same = [np.full(len(columns[0]), x, np.int64) for x in (doc, copies)]
+        return pa.record_batch(list(map(_long, [same[0], *columns, same[1]])), names)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                for columns in phrases((text.as_py() or "").encode("utf-8", "replace"), size):
-                    docs = pa.array(np.full(len(columns[0]), doc, np.int64))
-                    yield pa.record_batch([docs, *map(_long, columns)], ["doc", "start", "count", "trigger", "phrase"])
+                for columns in phrases(text.as_py().encode("utf-8", "replace"), size):
+                    yield rows(doc, columns, 1)
+
+    def cut(width: int):
+        def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for doc, text, runs in zip(*(batch.column(n) for n in ("doc", "text", "runs"))):
+                    text, done = text.as_py().encode("utf-8", "replace"), []
+                    for run in runs.as_py():
+                        done.append(rows(doc.as_py(), shorter_runs(text, size, width, run), run["copies"]))
+                        if len(done) == 1000:
+                            yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+                            done = []
+                    if done:
+                        yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+
+        return cut_runs
 
     long_enough = documents.where(F.octet_length("text") >= size).select("doc", "text")
-    parsed = settled(long_enough.mapInArrow(parse, "doc long, start long, count long, trigger long, phrase long"))
-
-    # The dictionary: one row per phrase, with a place where it can be read.
-    dictionary = parsed.groupBy("trigger", "phrase").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start", "count")).alias("at")
-    )
-    dictionary = settled(dictionary)
-    mixed = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("trigger")
-    whole = parsed.join(dictionary.where("copies > 1").select("trigger", "phrase"), ["trigger", "phrase"])
-    whole = whole.select("doc", "start", "count")
-
-    # Phrases that differ around a common trigger: compare their windows, one copy of each phrase.
-    runs = dictionary.join(mixed, "trigger").select("at.*", "trigger", "copies")
-    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "trigger", "copies")).alias("runs"))
-    names = ["doc", "at", "copies", "window"]
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text, runs in zip(*(batch.column(n) for n in ("doc", "text", "runs"))):
-                doc, text, runs = doc.as_py(), text.as_py().encode("utf-8", "replace"), runs.as_py()
-                for a, b in chunks((r["count"] for r in runs), CHUNK):
-                    start, count, trigger, copies = (np.array([r[n] for r in runs[a:b]]) for n in runs[0])
-                    found = [
-                        Hashes(np.frombuffer(text, np.uint8)[i : i + n - 1 + size]).windows(size) ^ t
-                        for i, n, t in zip(start.tolist(), count.tolist(), _mix(trigger.view(np.uint64)))
-                    ]
-                    at, copies = ranges(start, count), np.repeat(copies, count)
-                    columns = [np.full(len(at), doc, np.int64), at, copies, np.concatenate(found)]
-                    yield pa.record_batch(list(map(_long, columns)), names)
-
-    compared = long_enough.join(runs, "doc").mapInArrow(windows, "doc long, at long, copies long, window long")
-    compared = settled(compared)
-    again = compared.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
-    single = compared.where("copies = 1").join(again, "window").select("doc", F.col("at").alias("start"), F.lit(1).cast("long").alias("count"))
-    return whole.union(single)
+    found, parsed = [], settled(long_enough.mapInArrow(parse, schema))
+    for width in (max(1, size // 8), 1, None):
+        # The dictionary: each phrase once, with a place where it can be read.
+        dictionary = parsed.groupBy("trigger", "phrase").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("doc", "start", "count", "at")).alias("place")
+        )
+        dictionary = settled(dictionary)
+        again = dictionary.where("copies > 1").select("trigger", "phrase")
+        # Phrases with copies were found on the level before, with all their windows.
+        found.append(parsed.where("copies = 1").join(again, ["trigger", "phrase"]).select("doc", "start", "count"))
+        if width:
+            mixed = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+            runs = dictionary.join(mixed.select("trigger"), "trigger").select("place.*", "trigger", "copies")
+            runs = runs.groupBy("doc").agg(F.collect_list(F.struct(*names[1:5], "copies")).alias("runs"))
+            parsed = settled(long_enough.join(runs, "doc").mapInArrow(cut(width), schema))
+    return reduce(DataFrame.union, found)
 
 
 def drop_repeats(documents: DataFrame, size: int = 400) -> DataFrame:
