@@ -54,6 +54,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def state_root(spark: SparkSession) -> str:
+    """Where jobs keep what they must find again after the application restarts.
+
+    Spark gives each application its own subfolder for checkpoints, so this is
+    the folder that ``spark.checkpoint.dir`` names itself.
+    """
+    own = checkpoint_root(spark)
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir") or own).rstrip("/")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from whatever folder a job starts."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(hadoop).makeQualified(folder).toString().rstrip("/")
+
+
 def output_root(spark: SparkSession) -> str:
     """Default parent folder of result tables written by jobs."""
     try:
@@ -62,7 +79,7 @@ def output_root(spark: SparkSession) -> str:
         configured = None
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/cadence-output"
+    return state_root(spark) + "/cadence-output"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

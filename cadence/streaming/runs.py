@@ -15,7 +15,6 @@ append through Spark's exactly-once file sink.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadence import schemas
-from cadence.config import checkpoint_root, store_dir, use_utc
+from cadence.config import qualified, state_root, store_dir, table_path, use_utc
 from cadence.operators.ranking import top_k_per_group
 from cadence.sources.snapshots import current_snapshot, write_snapshot
 from cadence.streaming import dedup, feeds
@@ -34,12 +33,9 @@ _SILVER_SCHEMA = StructType(
 )
 
 
-def _key(tables_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-
-
 def _root(spark: SparkSession, tables_dir: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/streams/{_key(tables_dir)}"
+    key = hashlib.sha1(qualified(spark, tables_dir).encode()).hexdigest()[:12]
+    return f"{state_root(spark)}/streams/{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,13 +45,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
-    """The raw event feed of ``tables_dir`` as a stream, with its explicit schema."""
-    reader = spark.readStream.schema(schemas.SCROBBLE_EVENTS).option(
-        "pathGlobFilter", f"{FEED_TABLE}.parquet"
-    )
+    """The raw event feed of ``tables_dir`` as a stream, with its explicit schema.
+
+    The feed is a folder of files that grows, or a single file.
+    """
+    reader = spark.readStream.schema(schemas.SCROBBLE_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    table = table_path(tables_dir, FEED_TABLE)
+    if _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{FEED_TABLE}.parquet").parquet(tables_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(p)
 
 
 def deduplicated_events(spark: SparkSession, tables_dir: str) -> str:

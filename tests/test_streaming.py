@@ -11,7 +11,7 @@ import os
 import shutil
 import tempfile
 
-from cadence import schemas
+from cadence import config, schemas
 from cadence.streaming import dedup, feeds, runs
 
 
@@ -39,6 +39,19 @@ def _write(spark, folder, name, rows):
     shutil.copy(part, os.path.join(folder, name))
 
 
+def test_feed_table_may_be_a_folder_of_files(spark, scratch):
+    feed = f"{scratch}/{runs.FEED_TABLE}.parquet"
+    os.makedirs(feed)
+    for i, rows in enumerate((BATCH_1[:2], BATCH_1[2:], BATCH_2)):
+        _write(spark, feed, f"part-{i}.parquet", rows)
+    assert sorted(r.event_id for r in runs.stream_dedup_scrobbles(spark, scratch).collect()) == ["e1", "e2", "e3", "e4"]
+
+
+def test_state_folder_outlives_the_application(spark, scratch):
+    assert config.state_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert config.qualified(spark, scratch) == config.qualified(spark, f"file://{scratch}/")
+
+
 def test_dedup_and_counts_survive_a_restart(spark, scratch):
     feed = scratch + "/feed"
     os.makedirs(feed)
