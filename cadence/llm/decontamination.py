@@ -71,6 +71,8 @@ def _passages(documents: DataFrame, items: list[tuple[int, str]], error_rate: fl
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
+        if not shared.value:
+            return
         pieces: dict[str, list[tuple[Pattern, int]]] = {}
         for item_id, text in shared.value:
             pattern = Pattern(item_id, text, int(error_rate * len(text)))

@@ -88,7 +88,9 @@ def _compare(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         return pd.concat(found[1:] or found)
 
     by = ["bucket", "block"]
-    pairs = queries.select("key", "vector", *by).groupBy(*by).cogroup(
+    # New names for the same columns, as both sides may come from one table.
+    queries = queries.select("key", "vector", *by).toDF("key", "vector", *by)
+    pairs = queries.groupBy(*by).cogroup(
         candidates.select("key", "vector", "first_id", *by).groupBy(*by)
     )
     return pairs.applyInPandas(best, "key long, other long, score double")
