@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.config import checkpoint_root, table_path
+from cadence.config import checkpoint_root, new_run_dir, table_path
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,16 @@ def settled(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` computed once and kept as a Parquet table in the shared folder.
+
+    Takes less disk than :func:`settled` where rows are many and short, but does not keep partitions.
+    """
+    folder = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's content. Repeated rows share it, and nulls are allowed."""
     parts = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]

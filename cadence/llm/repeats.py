@@ -22,10 +22,11 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import chunks, read, row_key, settled
+from cadence.llm.common import chunks, read, row_key, stored
 
 #: Multiplier of the rolling hash and its inverse modulo 2**64; bytes that a trigger looks at.
 BASE = 0x9E3779B97F4A7C15
@@ -146,11 +147,19 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
                 for columns in phrases(text.as_py().encode("utf-8", "replace"), size):
                     yield rows(doc, columns, 1)
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            for a, b in chunks((len(t.as_buffer()) for t in batch.column("text")), 1 << 25):
+                texts = pa.array([pack(t.as_buffer()) for t in batch.column("text")[a:b]], pa.binary())
+                yield pa.record_batch([batch.column("doc")[a:b], texts], ["doc", "text"])
+
     def cut(width: int):
         def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            unpack = zstandard.ZstdDecompressor().decompress
             for batch in batches:
                 for doc, text, runs in zip(*(batch.column(n) for n in ("doc", "text", "runs"))):
-                    text, done = text.as_py().encode("utf-8", "replace"), []
+                    text, done = unpack(text.as_buffer()), []
                     for run in runs.as_py():
                         done.append(rows(doc.as_py(), shorter_runs(text, size, width, run), run["copies"]))
                         if len(done) == 1000:
@@ -162,13 +171,15 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
         return cut_runs
 
     long_enough = documents.where(F.octet_length("text") >= size).select("doc", "text")
-    found, parsed = [], settled(long_enough.mapInArrow(parse, schema))
+    found, parsed = [], stored(long_enough.mapInArrow(parse, schema), "phrases")
+    # Texts go to their runs once per level, so they travel compressed.
+    packed = long_enough.mapInArrow(compress, "doc long, text binary")
     for width in (max(1, size // 8), 1, None):
         # The dictionary: each phrase once, with a place where it can be read.
         dictionary = parsed.groupBy("trigger", "phrase").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("doc", "start", "count", "at")).alias("place")
         )
-        dictionary = settled(dictionary)
+        dictionary = stored(dictionary, "dictionary")
         again = dictionary.where("copies > 1").select("trigger", "phrase")
         # Phrases with copies were found on the level before, with all their windows.
         found.append(parsed.where("copies = 1").join(again, ["trigger", "phrase"]).select("doc", "start", "count"))
@@ -176,7 +187,7 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
             mixed = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
             runs = dictionary.join(mixed.select("trigger"), "trigger").select("place.*", "trigger", "copies")
             runs = runs.groupBy("doc").agg(F.collect_list(F.struct(*names[1:5], "copies")).alias("runs"))
-            parsed = settled(long_enough.join(runs, "doc").mapInArrow(cut(width), schema))
+            parsed = stored(packed.join(runs, "doc").mapInArrow(cut(width), schema), "phrases")
     return reduce(DataFrame.union, found)
 
 
@@ -192,14 +203,15 @@ def drop_repeats(documents: DataFrame, size: int = 400) -> DataFrame:
     keyed = documents.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("doc"), "text")
     found = repeated_windows(keyed.select("doc", "text"), size)
     found = found.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    joined = keyed.join(found, "doc", "left").select("row", "text", "runs")
+    joined = keyed.drop("text").join(found, "doc", "left").select("row", "runs")
     out = joined.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in chunks((len(t.as_py() or "") for t in batch.column("text")), 1 << 23):
+            texts = batch.column("row").field("text")
+            for a, b in chunks((len(t.as_py() or "") for t in texts), 1 << 23):
                 rows = []
-                for text, runs in zip(batch.column("text")[a:b], batch.column("runs")[a:b]):
+                for text, runs in zip(texts[a:b], batch.column("runs")[a:b]):
                     text, removed, spans = (text.as_py() or "").encode("utf-8", "replace"), 0, 0
                     size_before = len(text)
                     if runs.is_valid:
