@@ -57,7 +57,8 @@ class Hashes:
     """Hashes of any part of a piece of text, from sums over its prefixes."""
 
     def __init__(self, text: np.ndarray):
-        size = 1 << max(10, len(text).bit_length())
+        # One table serves nearly every text.
+        size = max(1 << 20, 1 << len(text).bit_length())
         self.sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(_values()[text] * _powers(BASE, size)[: len(text)], out=self.sums[1:])
         self.back = _powers(INVERSE, size)
@@ -108,26 +109,49 @@ def _shaped(span: np.ndarray, ahead: np.ndarray, count: np.ndarray) -> np.ndarra
     return _mix(span + _mix((ahead * CHUNK + count).astype(np.uint64)))
 
 
-def shorter_runs(text: bytes, size: int, width: int, run: dict) -> tuple[np.ndarray, ...]:
-    """A run from :func:`phrases` cut into runs of up to ``width`` windows, in the same columns.
+def shorter_runs(text: bytes, size: int, width: int, runs: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs from :func:`phrases`, in order, cut into runs of up to ``width`` windows.
 
-    The new trigger is what all windows at these distances from the old one share.
+    ``runs`` has ``start, count, at, trigger, copies``; the last is handed on behind
+    the columns of :func:`phrases`. The new trigger is what all windows at these
+    distances from the old one share.
     """
-    start, count, at = run["start"], run["count"], run["at"]
-    hashes = Hashes(np.frombuffer(text, np.uint8)[start : start + count - 1 + size])
-    band = (at - start - np.arange(count)) // width
-    first = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
-    counts, band = np.diff(np.append(first, count)), band[first]
-    shared = at - start - band * width
-    trigger = _mix(hashes.of(shared, shared - width + 1 + size) + _mix((band + run["trigger"]).view(np.uint64)))
-    phrase = _shaped(hashes.of(first, first + counts - 1 + size), shared - first, counts)
-    return first + start, counts, np.full(len(first), at), trigger, phrase
-
-
-def _long(x: np.ndarray) -> pa.Array:
+    for some in np.split(np.arange(len(runs[0])), np.flatnonzero(np.diff(runs[0] // CHUNK)) + 1):
+        start, count, at, trigger, copies = (c[some] for c in runs)
+        base = start[0]
+        hashes = Hashes(np.frombuffer(text, np.uint8)[base : (start + count).max() - 1 + size])
+        # Windows of one band have their start at about the same distance before the trigger.
+        far, near = (at - start) // width, (at - start - count + 1) // width
+        bands = far - near + 1
+        start, count, at, trigger, copies, far = (np.repeat(c, bands) for c in (start, count, at, trigger, copies, far))
+        band = far - np.arange(len(far)) + np.repeat(np.cumsum(bands) - bands, bands)
+        shared = at - band * width
+        first = np.maximum(start, shared - width + 1)
+        counts = np.minimum(start + count - 1, shared) - first + 1
+        here = shared - base
+        trigger = _mix(hashes.of(here, here - width + 1 + size) + _mix((band + trigger).view(np.uint64)))
+        phrase = hashes.of(first - base, first - base + counts - 1 + size)
+        yield first, counts, at, trigger, _shaped(phrase, shared - first, counts), copies
+
+
+def _long(parts: tuple[np.ndarray, ...]) -> pa.Array:
+    x = np.concatenate(parts)
     return pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64))
 
 
+def _batches(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns of many short parts, put together into batches of fair size."""
+    held, rows = [], 0
+    for columns in parts:
+        held.append(columns)
+        rows += len(columns[0])
+        if rows >= 1 << 16:
+            yield pa.record_batch([_long(c) for c in zip(*held)], names)
+            held, rows = [], 0
+    if held:
+        yield pa.record_batch([_long(c) for c in zip(*held)], names)
+
+
 def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     """``doc, start, count``: runs of windows of ``size`` bytes that also start elsewhere.
 
@@ -137,15 +161,15 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     names = ["doc", "start", "count", "at", "trigger", "phrase", "copies"]
     schema = ", ".join(f"{n} long" for n in names)
 
-    def rows(doc: int, columns: tuple[np.ndarray, ...], copies: int) -> pa.RecordBatch:
-        same = [np.full(len(columns[0]), x, np.int64) for x in (doc, copies)]
-        return pa.record_batch(list(map(_long, [same[0], *columns, same[1]])), names)
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                for columns in phrases(text.as_py().encode("utf-8", "replace"), size):
-                    yield rows(doc, columns, 1)
+        def parts() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
+                    for columns in phrases(text.as_buffer(), size):
+                        n = len(columns[0])
+                        yield np.full(n, doc), *columns, np.ones(n, np.int64)
+
+        return _batches(parts(), names)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
@@ -157,16 +181,16 @@ def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
     def cut(width: int):
         def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unpack = zstandard.ZstdDecompressor().decompress
-            for batch in batches:
-                for doc, text, runs in zip(*(batch.column(n) for n in ("doc", "text", "runs"))):
-                    text, done = unpack(text.as_buffer()), []
-                    for run in runs.as_py():
-                        done.append(rows(doc.as_py(), shorter_runs(text, size, width, run), run["copies"]))
-                        if len(done) == 1000:
-                            yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
-                            done = []
-                    if done:
-                        yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+
+            def parts() -> Iterator[tuple[np.ndarray, ...]]:
+                for batch in batches:
+                    for doc, text, runs in zip(*(batch.column(n) for n in ("doc", "text", "runs"))):
+                        columns = [runs.values.field(i).to_numpy() for i in range(5)]
+                        order = np.argsort(columns[0])
+                        for out in shorter_runs(unpack(text.as_buffer()), size, width, tuple(c[order] for c in columns)):
+                            yield np.full(len(out[0]), doc.as_py()), *out
+
+            return _batches(parts(), names)
 
         return cut_runs
 
