@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.config import use_utc
@@ -189,6 +189,48 @@ FROM g QUALIFY rank <= 20"""
 # ---- charts -------------------------------------------------------------------
 
 
+def weekly_chart_history(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Each week's ``n`` most played tracks, with last week's rank, best rank and weeks on the chart.
+
+    Only chart entries are followed over time, at most one a week for each track.
+    """
+    p = _session_plays(spark, tables_dir)
+    weekly = p.groupBy(F.to_date(F.date_trunc("week", "ts")).alias("week_start"), "track_id").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    order = [F.col("plays").desc(), F.col("track_id")]
+    chart = top_k_per_group(weekly, ["week_start"], order, n, salt_cols=["track_id"])
+    track = Window.partitionBy("track_id").orderBy("week_start")
+    so_far = track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    week_before = F.lag("week_start").over(track) == F.date_sub("week_start", 7)
+    return chart.select(
+        "week_start",
+        "rank",
+        "track_id",
+        "plays",
+        F.when(week_before, F.lag("rank").over(track)).alias("last_rank"),
+        F.min("rank").over(so_far).alias("peak_rank"),
+        F.count(F.lit(1)).over(so_far).alias("weeks_on_chart"),
+    )
+
+
+WEEKLY_CHART_HISTORY_SQL = (
+    "WITH "
+    + SESSION_PLAYS_CTE
+    + """,
+w AS (SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, track_id, count(*) AS plays
+      FROM session_plays GROUP BY 1, 2),
+c AS (SELECT week_start, track_id, plays,
+             row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, track_id) AS rank
+      FROM w QUALIFY rank <= 100)
+SELECT week_start, rank, track_id, plays,
+       (SELECT b.rank FROM c b WHERE b.track_id = c.track_id AND b.week_start + 7 = c.week_start) AS last_rank,
+       (SELECT min(b.rank) FROM c b WHERE b.track_id = c.track_id AND b.week_start <= c.week_start) AS peak_rank,
+       (SELECT count(*) FROM c b WHERE b.track_id = c.track_id AND b.week_start <= c.week_start) AS weeks_on_chart
+FROM c"""
+)
+
+
 def artist_top_tracks(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Each artist id's ``n`` most played tracks."""
     p = ing.plays_with(_lines(spark, tables_dir), 6, "artist_id", "track_id")

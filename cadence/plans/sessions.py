@@ -8,6 +8,8 @@ when one listener holds a large share of the log.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,11 +81,15 @@ def rank_smallest_sessions(sessions: DataFrame, n: int) -> DataFrame:
 
 
 def top_sessions_job(
-    spark: SparkSession, tables_dir: str, n: int = TOP_N, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = TOP_N,
+    out_dir: str | None = None,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> DataFrame:
     """Write all sessions as table ``sessions``, the top ``n`` as ``top_sessions``."""
     out = (out_dir or new_run_dir(spark, "top_sessions_job")).rstrip("/")
-    write_result(all_sessions(spark, tables_dir), f"{out}/sessions")
+    write_result(all_sessions(spark, tables_dir, gap_seconds), f"{out}/sessions")
     stored = read_result(spark, f"{out}/sessions", schemas.SESSIONS)
     write_result(rank_largest_sessions(stored, n), f"{out}/top_sessions")
     return read_result(spark, f"{out}/top_sessions", schemas.TOP_SESSIONS)
@@ -115,7 +121,11 @@ SHORTEST_SESSIONS_SQL = _ranked_sessions_sql("size, user_id, session_id", TOP_N)
 
 
 def session_export_job(
-    spark: SparkSession, tables_dir: str, n: int = TOP_N, target: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = TOP_N,
+    target: str | None = None,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
 ) -> DataFrame:
     """Publish the top ``n`` sessions as store documents, replacing the snapshot.
 
@@ -123,7 +133,7 @@ def session_export_job(
     reads the current one of ``target`` later.
     """
     target = target or store_dir(spark, "top_sessions")
-    top = rank_largest_sessions(all_sessions(spark, tables_dir), n)
+    top = rank_largest_sessions(all_sessions(spark, tables_dir, gap_seconds), n)
     folder = publish_documents(session_documents(top), target)
     return read_result(spark, folder, schemas.SESSION_DOCS)
 
@@ -153,10 +163,15 @@ FROM top"""
 )
 
 
-def publish_all_sessions(spark: SparkSession, tables_dir: str, target: str | None = None):
+def publish_all_sessions(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+) -> DataFrame:
     """Publish every session as a store document, replacing the snapshot."""
     target = target or store_dir(spark, "all_sessions")
-    folder = publish_documents(session_documents(all_sessions(spark, tables_dir)), target)
+    folder = publish_documents(session_documents(all_sessions(spark, tables_dir, gap_seconds)), target)
     return read_result(spark, folder, schemas.SESSION_DOCS)
 
 
@@ -189,6 +204,36 @@ FROM sessions"""
 
 # ---- session statistics -----------------------------------------------------
 
+#: Inactivity gaps worth comparing, in minutes.
+GAPS_MINUTES = (5, 10, 20, 30, 60, 120, 720)
+
+
+def session_gap_comparison(
+    spark: SparkSession, tables_dir: str, gaps_minutes: tuple[int, ...] = GAPS_MINUTES
+) -> DataFrame:
+    """Number and size of the sessions that each gap gives, to choose the jobs' gap by."""
+    plays = valid_session_plays(spark, tables_dir).select("user_id", "ts", "track_id")
+
+    def under(gap: int) -> DataFrame:
+        sizes = assign_sessions(plays, gap * 60).groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("size"))
+        return sizes.groupBy(F.lit(gap).alias("gap_minutes")).agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("size") == 1).alias("one_play_sessions"),
+            F.max("size").alias("max_size"),
+            F.avg("size").alias("avg_size"),
+        )
+
+    return reduce(DataFrame.unionByName, map(under, gaps_minutes))
+
+
+SESSION_GAP_COMPARISON_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (WITH {sessions_cte(gap)}
+SELECT {gap} AS gap_minutes, count(*) AS sessions, count(*) FILTER (size = 1) AS one_play_sessions,
+       max(size) AS max_size, avg(size) AS avg_size
+FROM sessions HAVING count(*) > 0)"""
+    for gap in GAPS_MINUTES
+)
+
 
 def session_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many sessions have each size, and the plays they hold."""

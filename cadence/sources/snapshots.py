@@ -44,6 +44,30 @@ def write_snapshot(
     return folder
 
 
+def publish_snapshot(spark: SparkSession, df: DataFrame, target: str, format: str = "parquet", **options) -> str:
+    """Replace what any reader of the folder ``target`` sees by ``df``; return the new snapshot's folder.
+
+    The rows are first written to a folder whose name starts with ``_``, which
+    Spark and most loaders pass over. Then the snapshots published before get such
+    a name, and the new one loses it. So a failed write changes nothing, and no
+    reader ever finds two snapshots.
+    """
+    version = new_version()
+    fs, parent = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    hidden = path(parent, "_next-" + version[len(PREFIX) :])
+    df.write.mode("errorifexists").format(format).options(**options).save(hidden.toString())
+    moves = [
+        (path(parent, name), path(parent, "_old-" + name[len(PREFIX) :]))
+        for name in (s.getPath().getName() for s in fs.listStatus(parent))
+        if name.startswith(PREFIX)
+    ]
+    for source, aim in [*moves, (hidden, path(parent, version))]:
+        if not fs.rename(source, aim):
+            raise OSError(f"could not rename {source.toString()} to {aim.toString()}")
+    return f"{target.rstrip('/')}/{version}"
+
+
 def current_snapshot(spark: SparkSession, target: str) -> str | None:
     """Folder of the latest complete snapshot of ``target``, or None."""
     fs, p = _fs(spark, target)

@@ -1,11 +1,11 @@
 """Publishing session documents to a queryable store.
 
-A store here is a folder of documents: Parquet for lookups with pushdown, or
-JSON lines for an external search indexer to bulk-load. Publishing writes a
-new snapshot that replaces the previous one for every reader (see
-:mod:`cadence.sources.snapshots`), so running a publish twice still shows one
-copy of each document; nothing earlier is deleted. The write is a map-only
-job: no shuffle.
+A store is either a folder of documents (Parquet for lookups with pushdown, or
+JSON lines for an external search indexer to bulk-load) or whatever a connector
+writes to, such as a named index. Publishing replaces what was published before,
+so running it twice still shows one copy of each document to every reader. In a
+folder, earlier snapshots stay under names that readers pass over (see
+:mod:`cadence.sources.snapshots`). The write is a map-only job: no shuffle.
 """
 
 from __future__ import annotations
@@ -13,15 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.sources.snapshots import write_snapshot
+from cadence.sources.snapshots import publish_snapshot
 
 #: Order of the keys of a published session document.
 DOCUMENT_FIELDS = ("id", "start", "stop", "tracks", "count", "user")
 
+#: Formats that Spark writes as a folder of files.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text", "xml")
+
 
 def publish_documents(docs: DataFrame, target: str, format: str = "parquet", **options) -> str:
-    """Publish ``docs`` as the new current snapshot of ``target``; return its folder."""
-    return write_snapshot(docs, target, format, **options)
+    """Publish ``docs`` to ``target`` in place of what it held; return where they are.
+
+    For a file format, ``target`` is a folder and the result is the new snapshot
+    in it. Any other ``format`` names a connector, which gets ``target`` and
+    ``options`` as they are and is asked to overwrite.
+    """
+    if format in FILE_FORMATS:
+        return publish_snapshot(docs.sparkSession, docs, target, format, **options)
+    docs.write.format(format).options(**options).mode("overwrite").save(target)
+    return target
 
 
 def json_documents(docs: DataFrame) -> DataFrame:
@@ -32,4 +43,4 @@ def json_documents(docs: DataFrame) -> DataFrame:
 
 def export_json_lines(docs: DataFrame, target: str) -> str:
     """Write one JSON document per line as the new current export of ``target``."""
-    return write_snapshot(json_documents(docs).select("doc"), target, "text")
+    return publish_documents(json_documents(docs).select("doc"), target, "text")

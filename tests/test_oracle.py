@@ -33,6 +33,10 @@ CASES = [
     ("sessions_per_day", sessions.sessions_per_day, sessions.SESSIONS_PER_DAY_SQL),
     ("top_sessions_by_duration", sessions.top_sessions_by_duration, sessions.TOP_SESSIONS_BY_DURATION_SQL),
     ("play_gap_histogram", sessions.play_gap_histogram, sessions.PLAY_GAP_HISTOGRAM_SQL),
+    ("session_gap_comparison", sessions.session_gap_comparison, sessions.SESSION_GAP_COMPARISON_SQL),
+    ("weekly_chart_history", activity.weekly_chart_history, activity.WEEKLY_CHART_HISTORY_SQL),
+    ("track_name_per_id", quality.track_name_per_id, quality.TRACK_NAME_PER_ID_SQL),
+    ("missing_track_id_recovery", quality.missing_track_id_recovery, quality.MISSING_TRACK_ID_RECOVERY_SQL),
     ("session_store_dedup", store.session_store_dedup, store.SESSION_STORE_DEDUP_SQL),
     ("sessions_of_size", store.sessions_of_size, store.SESSIONS_OF_SIZE_SQL),
     ("sessions_for_user", store.sessions_for_user, store.SESSIONS_FOR_USER_SQL),
