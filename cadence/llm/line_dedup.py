@@ -3,17 +3,20 @@
 Two lines within ``k`` edits share one of ``k + 1`` segments of the shorter one.
 So each distinct line is filed under the hashes of its own segments, and looks up
 those of its substrings that a shorter or equal line's segment could align with,
-given both lengths. Lines that meet are compared by edit distance, bit-parallel
-and only within ``k`` of the diagonal.
+given both lengths. Lines that meet there are paired if their characters could
+differ by ``k`` edits, and then compared by edit distance, bit-parallel and only
+within ``k`` of the diagonal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cadence.llm.common import read, row_key, settled
 
@@ -67,6 +70,18 @@ def segment_keys(text: Column, size: Column, most: int) -> tuple[list[Column], l
     return filed, sought
 
 
+@F.arrow_udf(LongType())
+def character_parity(lines: pa.Array) -> pa.Array:
+    """64 bits a line: whether it has an odd number of characters of each of 64 kinds. One edit flips at most two."""
+    _, ends, text = lines.cast(pa.large_string()).buffers()
+    ends = np.frombuffer(ends, np.int64)[lines.offset : lines.offset + len(lines) + 1]
+    text = np.frombuffer(text or b"", np.uint8)[: ends[-1]]
+    final = np.append(text[1:] & 0xC0 != 0x80, True)[: len(text)]  # a character counts by its last byte
+    odd = np.zeros(len(text) + 1, np.int64)
+    np.bitwise_xor.accumulate(np.where(final, np.int64(1) << (text & 63).astype(np.int64), 0), out=odd[1:])
+    return pa.array(odd[ends[1:]] ^ odd[ends[:-1]])
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """One row per line that is not blank: its document's id and key, place, hash and text."""
     rows = documents.select("doc_id", row_key("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -84,17 +99,23 @@ def line_classes(documents: DataFrame, max_edits: int = 2, min_chars: int = 30)
     size = F.length("line")
     filed, sought = segment_keys(F.col("line"), size, max_edits)
     keys = {f"f{i}": c for i, c in enumerate(filed)} | {f"s{i}": c for i, c in enumerate(sought)}
-    signed = lines.select("id", F.struct("doc_id", "doc", "at").alias("place"), *[F.when(size >= min_chars, c).alias(n) for n, c in keys.items()])
+    keyed = [F.when(size >= min_chars, c).alias(n) for n, c in keys.items()]
+    signed = lines.select("id", F.struct("doc_id", "doc", "at").alias("place"), character_parity("line").alias("parity"), *keyed)
     # Copies have equal keys; taking the largest keeps the aggregate on plain numbers.
     classes = settled(
-        signed.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), *[F.max(n).alias(n) for n in keys])
+        signed.groupBy("id").agg(
+            F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), *[F.max(n).alias(n) for n in ["parity", *keys]]
+        )
     )
 
     def by_key(names: str, role: str) -> DataFrame:
         columns = F.array(*[F.col(n) for n in keys if n[0] == names])
-        return classes.select(F.col("id").alias(role), F.explode(columns).alias("key")).where("key is not null")
+        found = classes.select(F.col("id").alias(role), F.col("parity").alias(f"{role}_parity"), F.explode(columns).alias("key"))
+        return found.where("key is not null")
 
-    pairs = by_key("f", "a").join(by_key("s", "b"), "key").where("a != b")
+    # Checked within the join, so lines that share one part and differ in the rest are never paired.
+    near = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= 2 * max_edits
+    pairs = by_key("f", "a").join(by_key("s", "b"), "key").where((F.col("a") != F.col("b")) & near)
     pairs = settled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = lines.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
