@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cadence.llm.common import read, row_key, settled
 
@@ -70,7 +70,6 @@ def segment_keys(text: Column, size: Column, most: int) -> tuple[list[Column], l
     return filed, sought
 
 
-@F.arrow_udf(LongType())
 def character_parity(lines: pa.Array) -> pa.Array:
     """64 bits a line: whether it has an odd number of characters of each of 64 kinds. One edit flips at most two."""
     _, ends, text = lines.cast(pa.large_string()).buffers()
@@ -82,6 +81,17 @@ def character_parity(lines: pa.Array) -> pa.Array:
     return pa.array(odd[ends[1:]] ^ odd[ends[:-1]])
 
 
+def with_parity(lines: DataFrame) -> DataFrame:
+    """``lines`` with the character parity of ``line`` in ``parity``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("parity", character_parity(batch.column("line")))
+
+    # Not as a UDF: Spark would hold every row back, on disk if memory is short, until its parity is known.
+    return lines.mapInArrow(add, StructType([*lines.schema, StructField("parity", LongType())]))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """One row per line that is not blank: its document's id and key, place, hash and text."""
     rows = documents.select("doc_id", row_key("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -100,7 +110,7 @@ def line_classes(documents: DataFrame, max_edits: int = 2, min_chars: int = 30)
     filed, sought = segment_keys(F.col("line"), size, max_edits)
     keys = {f"f{i}": c for i, c in enumerate(filed)} | {f"s{i}": c for i, c in enumerate(sought)}
     keyed = [F.when(size >= min_chars, c).alias(n) for n, c in keys.items()]
-    signed = lines.select("id", F.struct("doc_id", "doc", "at").alias("place"), character_parity("line").alias("parity"), *keyed)
+    signed = with_parity(lines).select("id", F.struct("doc_id", "doc", "at").alias("place"), "parity", *keyed)
     # Copies have equal keys; taking the largest keeps the aggregate on plain numbers.
     classes = settled(
         signed.groupBy("id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cadence.llm.line_dedup import character_parity, drop_repeated_lines, edits_within, line_classes
@@ -29,17 +30,16 @@ def test_edit_distance():
         assert edits_within(a, b, most) == (distance(a, b) if distance(a, b) <= most else None)
 
 
-def test_one_edit_flips_at_most_two_parities(spark):
-    rng, pairs = random.Random(3), [("", ""), ("", "é"), ("aa", "")]
+def test_one_edit_flips_at_most_two_parities():
+    rng, pairs = random.Random(3), [("", ""), ("", "é"), ("a", "")]
     for _ in range(300):
         a = "".join(rng.choices("ab é語😀", k=rng.randint(1, 30)))
         at = rng.randrange(len(a))
         pairs.append((a, a[:at] + rng.choice(["", "x", "ß", "語"]) + a[at + rng.randint(0, 1) :]))
-    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", character_parity("a").alias("x"), character_parity("b").alias("y"))
-    for r in rows.collect():
-        odd = [sum(map(r.a.count, kind)) % 2 for kind in ("a", "b", " ")]
-        assert [r.x >> (ord(c) & 63) & 1 for c in "ab "] == odd or not r.a.isascii()
-        assert ((r.x ^ r.y) & (1 << 64) - 1).bit_count() <= (0 if r.a == r.b else 2)
+    before, after = (character_parity(pa.array(["skipped", *texts])[1:]).to_pylist() for texts in zip(*pairs))
+    for (a, b), x, y in zip(pairs, before, after):
+        assert [x >> (ord(c) & 63) & 1 for c in "ab "] == [a.count(c) % 2 for c in "ab "] or not a.isascii()
+        assert ((x ^ y) & (1 << 64) - 1).bit_count() <= (0 if a == b else 2)
 
 
 def test_links_match_brute_force(spark):
