@@ -72,7 +72,8 @@ def segment_keys(text: Column, size: Column, most: int) -> tuple[list[Column], l
 
 def character_parity(lines: pa.Array) -> pa.Array:
     """64 bits a line: whether it has an odd number of characters of each of 64 kinds. One edit flips at most two."""
-    _, ends, text = lines.cast(pa.large_string()).buffers()
+    lines = lines.cast(pa.large_string())
+    _, ends, text = lines.buffers()
     ends = np.frombuffer(ends, np.int64)[lines.offset : lines.offset + len(lines) + 1]
     text = np.frombuffer(text or b"", np.uint8)[: ends[-1]]
     final = np.append(text[1:] & 0xC0 != 0x80, True)[: len(text)]  # a character counts by its last byte
