@@ -172,17 +172,31 @@ def _link_state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def pair_counts(items: DataFrame, group_cols: list[str], item: str, left: str, right: str):
+def group_pairs(items: DataFrame, group_cols: list[str], item: str, left: str, right: str, chunk: int = 1000) -> DataFrame:
+    """``left, right``: every unordered pair of different items (``left < right``), once per group holding both.
+
+    A group of more than ``chunk`` items is cut into parts of about that size by
+    the items' hash, and each pair of parts is a join key of its own. So the pairs
+    of a very large group are made by many tasks, of about ``chunk ** 2`` a key.
+    """
+    spark = items.sparkSession
+    large = items.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("_parts")).where("_parts > 1")
+    cut = items.join(large, group_cols, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    own = F.pmod(F.xxhash64(item), "_parts").cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    a = cut.select(*group_cols, F.col(item).alias(left), own.alias("_i"), every.alias("_j"))
+    b = cut.select(*group_cols, F.col(item).alias(right), every.alias("_i"), own.alias("_j"))
+    # A fixed number of partitions: the input is small for the pairs it makes, so adaptive execution would merge them.
+    keys, tasks = [*group_cols, "_i", "_j"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    a, b = a.repartition(tasks, *keys), b.repartition(tasks, *keys)
+    return a.join(b, keys).where(F.col(left) < F.col(right)).select(left, right)
+
+
+def pair_counts(items: DataFrame, group_cols: list[str], item: str, left: str, right: str) -> DataFrame:
     """``left, right, n``: for every unordered pair of different items, the number
     of groups holding both (``left < right``). ``items`` must be distinct.
-
-    A self-join on the group key: adaptive execution splits the partition of
-    a very large group into chunks, so its pairs are enumerated by many tasks,
-    and pair counts are combined map-side before the shuffle.
     """
-    a = items.select(*group_cols, F.col(item).alias(left))
-    b = items.select(*group_cols, F.col(item).alias(right))
-    pairs = a.join(b, group_cols).where(F.col(left) < F.col(right))
+    pairs = group_pairs(items, group_cols, item, left, right)
     return pairs.groupBy(left, right).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -194,6 +208,8 @@ def top_pairs(items: DataFrame, group_cols: list[str], item: str, n: int) -> Dat
     reach ``t`` there, they are the exact top ``n``; otherwise ``t`` is halved,
     down to 1 where every pair is counted.
     """
+    checkpoint_root(items.sparkSession)
+    items = items.checkpoint()  # read again in every round
     freq = items.groupBy(item).agg(F.count(F.lit(1)).alias("_f")).cache()
     ranked = freq.orderBy(F.col("_f").desc()).limit(max(2, int((2 * n) ** 0.5) + 2)).collect()
     t = int(ranked[-1]["_f"]) if ranked else 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.config import use_utc
+from cadence.config import checkpoint_root, use_utc
 from cadence.operators import graph as g
 from cadence.operators import ingest as ing
 from cadence.operators.ranking import rank_top, top_k_per_group
@@ -99,7 +99,8 @@ def similar_tracks(spark: SparkSession, tables_dir: str, n: int = 10, min_common
     """
     use_utc(spark)
     p = ing.listening_plays(tables.play_lines(spark, tables_dir))
-    pairs = p.select("user_id", "track_id").distinct()
+    checkpoint_root(spark)
+    pairs = p.select("user_id", "track_id").distinct().checkpoint()  # read several times below
     reach = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("_l"))
     pairs = pairs.join(reach.where(F.col("_l") >= min_common).select("track_id"), "track_id", "left_semi")
     # A listener left with one track forms no pair; dropping them is exact.

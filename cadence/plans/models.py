@@ -68,22 +68,37 @@ def listener_segments(spark: SparkSession, tables_dir: str, k: int = 8, seed: in
 # ---- track embeddings ------------------------------------------------------------------
 
 
-def track_embeddings(
-    spark: SparkSession, tables_dir: str, dim: int = 32, window: int = 5, seed: int = 42
+def embed_tracks(
+    sessions: DataFrame, dim: int = 32, window: int = 5, epochs: int = 5, tracks_per_task: int = 20_000, seed: int = 42
 ) -> DataFrame:
-    """``track_id, vector``: Word2Vec skip-gram vectors from session track order."""
-    use_utc(spark)
-    s = sessionize(ing.session_plays(tables.play_lines(spark, tables_dir)))
-    docs = s.where(F.size("tracks") >= 2).select("tracks")
+    """``track_id, vector``: Word2Vec skip-gram vectors from the order of ``tracks`` in each session.
+
+    Training is split over as many tasks as there are cores, as long as each gets
+    ``tracks_per_task`` plays to learn from. Their vectors are averaged after each
+    of the ``epochs``. Sessions are used whole, however long.
+    """
+    spark = sessions.sparkSession
+    checkpoint_root(spark)
+    docs = sessions.where(F.size("tracks") >= 2).select("tracks").checkpoint()
+    total, longest = docs.agg(F.sum(F.size("tracks")), F.max(F.size("tracks"))).first()
+    if not total:
+        return spark.createDataFrame([], "track_id string, vector array<double>")
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, total // tracks_per_task))
     w2v = Word2Vec(
-        vectorSize=dim, windowSize=window, minCount=1, seed=seed, inputCol="tracks", outputCol="v"
+        vectorSize=dim, windowSize=window, minCount=1, maxIter=epochs, numPartitions=tasks,
+        maxSentenceLength=longest, seed=seed, inputCol="tracks", outputCol="v",
     )
-    model = w2v.fit(docs)
-    return model.getVectors().select(
+    return w2v.fit(docs).getVectors().select(
         F.col("word").alias("track_id"), vector_to_array("vector").alias("vector")
     )
 
 
+def track_embeddings(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFrame:
+    """``track_id, vector``: tracks played near each other in sessions get similar vectors."""
+    use_utc(spark)
+    return embed_tracks(sessionize(ing.session_plays(tables.play_lines(spark, tables_dir))), dim)
+
+
 # ---- recommendations -----------------------------------------------------------------------
 
 

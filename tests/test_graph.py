@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.operators import graph as g
 
@@ -65,6 +66,16 @@ def test_pagerank_raises_when_not_converged(spark):
         g.weighted_pagerank(df, max_iter=2)
 
 
+def test_pairs_of_a_large_group_are_made_by_many_tasks(spark):
+    groups = {"large": range(400), "small": range(390, 410), "single": [5]}
+    items = spark.createDataFrame([(s, i) for s, ids in groups.items() for i in ids], "sid string, item int")
+    found = g.group_pairs(items, ["sid"], "item", "a", "b", chunk=50).select("a", "b", F.spark_partition_id().alias("task")).collect()
+    expected = Counter(p for ids in groups.values() for p in itertools.combinations(ids, 2))
+    assert Counter((r.a, r.b) for r in found) == expected
+    tasks = Counter(r.task for r in found)
+    assert len(tasks) >= 4 and max(tasks.values()) < len(found) / 2
+
+
 def test_top_pairs_exact(spark):
     groups = {
         "s1": ["a", "b", "c"],

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,10 +43,25 @@ def test_recommendations_beat_popularity(spark):
     assert hits >= base
 
 
-def test_segments_and_embeddings(spark):
-    d = os.path.join(data_dir(), "sf0.001")
-    seg = models.listener_segments(spark, d, k=3)
+def test_segments(spark):
+    seg = models.listener_segments(spark, os.path.join(data_dir(), "sf0.001"), k=3)
     assert seg.count() > 0 and seg.where("segment IS NULL").count() == 0
-    emb = models.track_embeddings(spark, d, dim=8)
-    first = emb.first()
-    assert first is None or len(first.vector) == 8
+
+
+def test_tracks_played_together_have_similar_vectors(spark):
+    # Made-up sessions: each plays tracks of one of two scenes only; one is longer than 1,000 tracks.
+    rng = random.Random(4)
+    sessions = [([f"{scene}{rng.randrange(15)}" for _ in range(n)],) for scene in "ab" for n in [1500, *[20] * 200]]
+    found = models.embed_tracks(spark.createDataFrame(sessions, "tracks array<string>"), dim=8, tracks_per_task=3000)
+    vectors = {r.track_id: np.array(r.vector) / np.linalg.norm(r.vector) for r in found.collect()}
+    assert len(vectors) == 30
+    near, far = [], []
+    for a, b in itertools.combinations(vectors, 2):
+        (near if a[0] == b[0] else far).append(vectors[a] @ vectors[b])
+    assert np.mean(near) > np.mean(far) + 0.2
+
+
+def test_embeddings_cover_the_log(spark):
+    d = os.path.join(data_dir(), "sf0.01")
+    rows = models.track_embeddings(spark, d, dim=8).collect()
+    assert len(rows) > 100 and {len(r.vector) for r in rows} == {8}
