@@ -56,8 +56,9 @@ def assign_sessions(
     ``order_cols`` break ties between plays of the same instant; identical
     rows share a session whichever of them comes first. With ``micros_col``
     the play time is also kept as epoch microseconds under that name.
-    Columns beyond user, time and order columns are carried along; they make
-    Spark scan and shuffle the plays a second time for the summary.
+    Columns beyond user, time and order columns are carried along, but make Spark
+    scan and shuffle the plays a second time for the summary. Name them last in
+    ``order_cols`` to avoid that: sessions do not depend on the order of ties.
     """
     gap_us = int(gap_seconds * _US)
     bucket_us = int(bucket_seconds * _US)
@@ -129,7 +130,7 @@ def sessionize(
     """
     cols = ["user_id", "ts", "track_id", *payload_cols]
     tagged = assign_sessions(
-        plays.select(*cols), gap_seconds, bucket_seconds=bucket_seconds, micros_col="_t"
+        plays.select(*cols), gap_seconds, order_cols=["track_id", *payload_cols], bucket_seconds=bucket_seconds, micros_col="_t"
     )
     # Times travel as epoch microseconds: the plan then reads the same
     # columns on both sides of the session numbering.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence import schemas
@@ -46,7 +46,9 @@ def all_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAUL
 def play_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid play with its listener's session number (20-minute gap)."""
     plays = valid_session_plays(spark, tables_dir).select("line_id", "user_id", "ts", "track_id")
-    return assign_sessions(plays).select("line_id", "user_id", "ts", "track_id", "session_id")
+    numbered = assign_sessions(plays, order_cols=["track_id", "line_id"], micros_col="_t")
+    # The time is taken back from the microseconds, so both uses of the plays read the same columns.
+    return numbered.select("line_id", "user_id", F.timestamp_micros("_t").alias("ts"), "track_id", "session_id")
 
 
 PLAY_SESSION_IDS_SQL = (
@@ -326,39 +328,28 @@ FROM d QUALIFY rank <= 100"""
 def play_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between a listener's consecutive plays, counted per whole minute.
 
-    The gap of a play to its predecessor is found inside the sessions'
-    per-bucket windows, and the first play of each bucket is matched to the
-    last play of the listener's previous bucket, so no listener's history is
-    sorted in one task.
+    Gaps within a day are counted per listener and day, at most one number for each
+    minute of the day. The gap between two days lies between the last play of the
+    one and the first play of the other. So no listener's history is sorted in one
+    task, and the log is read once.
     """
-    plays = valid_session_plays(spark, tables_dir)
-    gaps = _play_gaps(plays)
-    return gaps.groupBy((F.col("_gap") / 60).cast("long").alias("gap_minutes")).agg(
-        F.count(F.lit(1)).alias("gaps")
+    day = F.floor(F.col("_s") / (24 * 60 * 60))
+    p = valid_session_plays(spark, tables_dir).select("user_id", F.unix_seconds("ts").alias("_s")).withColumn("_day", day)
+    before = F.lag("_s").over(Window.partitionBy("user_id", "_day").orderBy("_s"))
+    minutes = ((F.col("_s") - before) / 60).cast("long")
+    counted = p.withColumn("gap_minutes", minutes).groupBy("user_id", "_day", "gap_minutes").agg(
+        F.count(F.lit(1)).alias("gaps"), F.min("_s").alias("_first"), F.max("_s").alias("_last")
     )
-
-
-def _play_gaps(plays: DataFrame, bucket_seconds: int = 24 * 60 * 60) -> DataFrame:
-    """``_gap``: whole seconds since the listener's previous play (first plays omitted)."""
-    from pyspark.sql import Window
-
-    p = plays.select("user_id", "track_id", F.unix_seconds("ts").alias("_s"))
-    p = p.withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds)))
-    w_bucket = Window.partitionBy("user_id", "_b").orderBy("_s", "track_id")
-    p = p.withColumn("_prev", F.lag("_s").over(w_bucket))
-    summary = p.groupBy("user_id", "_b").agg(F.max("_s").alias("_last"))
-    w_user = Window.partitionBy("user_id").orderBy("_b")
-    summary = summary.select(
-        "user_id", "_b", F.lag("_last").over(w_user).alias("_prev_bucket_last")
-    )
-    firsts = (
-        p.where(F.col("_prev").isNull())
-        .join(summary, ["user_id", "_b"])
-        .select((F.col("_s") - F.col("_prev_bucket_last")).alias("_gap"))
-        .where(F.col("_gap").isNotNull())
+    days = counted.groupBy("user_id", "_day").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.collect_list(F.when(F.col("gap_minutes").isNotNull(), F.struct("gap_minutes", "gaps"))).alias("_within"),
     )
-    inner = p.where(F.col("_prev").isNotNull()).select((F.col("_s") - F.col("_prev")).alias("_gap"))
-    return inner.unionByName(firsts)
+    night = F.col("_first") - F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day"))
+    between = F.struct((night / 60).cast("long").alias("gap_minutes"), F.lit(1).cast("long").alias("gaps"))
+    days = days.select("_within", between.alias("_between"))
+    gaps = days.select(F.inline(F.array_append("_within", F.col("_between")))).where("gap_minutes is not null")
+    return gaps.groupBy("gap_minutes").agg(F.sum("gaps").alias("gaps"))
 
 
 PLAY_GAP_HISTOGRAM_SQL = (
