@@ -33,9 +33,12 @@ _SILVER_SCHEMA = StructType(
 )
 
 
+def _key(spark: SparkSession, tables_dir: str) -> str:
+    return hashlib.sha1(qualified(spark, tables_dir).encode()).hexdigest()[:12]
+
+
 def _root(spark: SparkSession, tables_dir: str) -> str:
-    key = hashlib.sha1(qualified(spark, tables_dir).encode()).hexdigest()[:12]
-    return f"{state_root(spark)}/streams/{key}"
+    return f"{state_root(spark)}/streams/{_key(spark, tables_dir)}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -225,7 +228,8 @@ def stream_sessions_to_store(
     current sessions, so a session that grew or merged is rewritten and the
     documents of sessions absorbed by a merge disappear.
     """
-    target = target or store_dir(spark, f"feed_sessions-{_key(tables_dir)}")
+    target = target or store_dir(spark, f"feed_sessions-{_key(spark, tables_dir)}")
+
     def finish(batch: DataFrame) -> DataFrame:
         return session_store_documents(feeds.finish_sessions(batch))
 
