@@ -109,7 +109,8 @@ def near_pairs(distinct: DataFrame, radius: int) -> DataFrame:
             reached, left = [left[0]], left[1:]
             while reached and len(left):
                 a = reached.pop()
-                near = np.bitwise_count(left ^ a) <= radius
+                # Unsigned, as the bits of a negative number would be those of its absolute value.
+                near = np.bitwise_count((left ^ a).view(np.uint64)) <= radius
                 reached += (found := left[near].tolist())
                 links += [(a, b) for b in found]
                 left = left[~near]

@@ -29,7 +29,7 @@ def components(values: set[int], radius: int) -> dict[int, int]:
         return x
 
     for a, b in itertools.combinations(sorted(values), 2):
-        if (a ^ b).bit_count() <= radius:
+        if ((a ^ b) % 2**64).bit_count() <= radius:
             parent[max(find(a), find(b))] = min(find(a), find(b))
     return {v: find(v) for v in values}
 
@@ -60,11 +60,12 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SMALL", 4)
     monkeypatch.setattr(simhash, "BLOCK", 16)
     rng = random.Random(3)
-    base = [rng.getrandbits(63) for _ in range(3)]
-    values = {b ^ sum(1 << i for i in rng.sample(range(63), rng.randint(0, 5))) for b in base for _ in range(150)}
+    base = [rng.getrandbits(64) for _ in range(3)]
+    values = {b ^ sum(1 << i for i in rng.sample(range(64), rng.randint(0, 5))) for b in base for _ in range(150)}
+    values = {v - (1 << 64) if v >> 63 else v for v in values}
     df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     links = [(r.a, r.b) for r in simhash.near_pairs(df, 4).collect()]
-    assert all((a ^ b).bit_count() <= 4 for a, b in links)
+    assert all(((a ^ b) % 2**64).bit_count() <= 4 for a, b in links)
     assert len(links) < len(values) ** 2 / 6
     parent = {v: v for v in values}
 
@@ -78,5 +79,11 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert {v: find(v) for v in values} == components(values, 4)
 
 
+def test_top_bit_counts_as_one_bit(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SMALL", 1)
+    df = spark.createDataFrame([(6,), (7 - (1 << 63),)], "fingerprint long")
+    assert len(simhash.near_pairs(df, 4).collect()) == 1
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
