@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-Vectors are put on a sphere so that the largest inner product is the smallest
-angle: candidates get one more coordinate that fills them up to the largest
-length, queries a zero. Each table applies a pseudo-random rotation (three rounds
-of sign flips and a fast Hadamard transform) and files a vector under its nearest
-signed axis; a query looks into the buckets of its nearest few axes. Candidates
-are compared exactly, in blocks of bounded size, in double precision.
+Vectors are filed by direction alone, so how likely a neighbour is found depends
+on its angle to the query and not on how long other vectors are. Each table
+applies a pseudo-random rotation (three rounds of sign flips and a fast Hadamard
+transform) and files a vector under its nearest signed axis; a query looks into
+the buckets of its nearest few axes. Candidates are compared by their exact inner
+product, in blocks of bounded size, in double precision.
 
 Equal vectors are searched once. Only as many of their ids as a result can hold
 are kept, the smallest first, which is also how ties are settled.
@@ -41,7 +41,7 @@ def rotate(x: np.ndarray, seed: int) -> np.ndarray:
     return x
 
 
-def _file(vectors: DataFrame, longest: float, tables: int, probes: int, fill: bool) -> DataFrame:
+def _file(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
     """``key, vector, bucket``: the ``probes`` nearest signed axes of each vector in each table."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,9 +49,8 @@ def _file(vectors: DataFrame, longest: float, tables: int, probes: int, fill: bo
             if not len(batch):
                 continue
             x = np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(float)
-            last = np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1), 0)) if fill else np.zeros(len(x))
             wide = np.zeros((len(x), 1 << x.shape[1].bit_length()))
-            wide[:, : x.shape[1]], wide[:, -1] = x, last
+            wide[:, : x.shape[1]] = x
             for table in range(tables):
                 y = rotate(wide, table)
                 count = min(probes, y.shape[1])
@@ -96,7 +95,7 @@ def _compare(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     return pairs.applyInPandas(best, "key long, other long, score double")
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 12, probes: int = 10) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 16, probes: int = 16) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query row, the ``k`` largest inner products found.
 
     ``vectors`` has ``vec_id`` and ``embedding``. A query's own id is not its
@@ -110,10 +109,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 12,
         F.col("vec_id").cast("long"), x.alias("vector"), size.alias("size"), is_query.alias("asks")
     )
     rows = rows.where("size > 0 and size < double('infinity')")
-    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n"))
     common = widths.orderBy(F.desc("n"), F.desc("width")).first()
-    width, longest = (common["width"], common["size"] ** 0.5) if common else (0, 0.0)
-    rows = rows.where(F.size("vector") == width).withColumn("key", F.xxhash64("vector"))
+    rows = rows.where(F.size("vector") == (common["width"] if common else 0)).withColumn("key", F.xxhash64("vector"))
     rows = settled(rows.select("vec_id", "key", "vector", "asks"))
 
     order = Window.partitionBy("key").orderBy("vec_id")
@@ -125,8 +123,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 12,
     asking = rows.where("asks").select(F.col("vec_id").alias("query_id"), "key").distinct()
     asked = settled(stored.join(asking.select("key").distinct(), "key", "left_semi"))
 
-    filed = _file(stored, longest, tables, 1, fill=True).join(firsts, "key")
-    found = _compare(_file(asked, longest, tables, probes, fill=False), filed, k + 1)
+    filed = _file(stored, tables, 1).join(firsts, "key")
+    found = _compare(_file(asked, tables, probes), filed, k + 1)
     found = settled(found.groupBy("key", "other").agg(F.max("score").alias("score")))
     # In a small or lopsided table a query's buckets may hold too little: it is compared with all rows, in blocks.
     few = asked.join(found.groupBy("key").count().where(F.col("count") > k).select("key"), "key", "left_anti")

@@ -31,6 +31,26 @@ def test_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def recall(spark, x: np.ndarray) -> float:
+    df = spark.createDataFrame([(i, v.tolist(), "k") for i, v in enumerate(x)], "vec_id long, embedding array<double>, key string")
+    got = {(r.query_id, r.vec_id) for r in nearest(df, F.col("vec_id") % 20 == 0).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(len(scores)), np.arange(0, len(x), 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    return np.mean([(20 * q, v) in got for q, found in enumerate(best.tolist()) for v in found])
+
+
+def test_recall_does_not_depend_on_lengths(spark):
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(40, 64)), 50, axis=0) + rng.normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    one_long = x.copy()
+    one_long[3] *= 4
+    assert recall(spark, x) > 0.93
+    assert recall(spark, one_long) > 0.93
+    assert recall(spark, x * np.exp(rng.normal(0, 0.3, (2000, 1)))) > 0.93
+
+
 def test_small_table_returns_all(spark):
     df = spark.createDataFrame([(i, [1.0, float(i)], "k") for i in range(5)], SCHEMA)
     got = nearest(df, F.col("vec_id") == 0, 20).orderBy("rank").collect()
