@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.common import read, settled
 
-#: Candidates compared by one task at a time.
+#: Queries, and candidates, compared by one task at a time.
 BLOCK = 4096
 
 
@@ -64,13 +64,28 @@ def _file(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
     return vectors.select("key", "vector").mapInArrow(hashed, "key long, vector array<double>, bucket long")
 
 
+def _blocked(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``bucket, part, block``: each query meets each candidate of its bucket in one such group.
+
+    ``part`` numbers the blocks of queries and ``block`` those of candidates, so
+    no group holds much more than ``BLOCK`` rows of either side.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
+
+    # One row per bucket: their count is set by the tables and the width, not by the data.
+    sizes = F.broadcast(settled(blocks(queries, "parts").join(blocks(candidates, "blocks"), "bucket")))
+    own, every = F.pmod(F.xxhash64("key"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    candidates = candidates.join(sizes, "bucket").withColumn("block", own).withColumn("part", every)
+    own, every = F.pmod(F.xxhash64("key"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    queries = queries.join(sizes, "bucket").withColumn("part", own).withColumn("block", every)
+    return queries, candidates
+
+
 def _compare(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """``key, other, score``: the best ``k`` candidates of each query in each block of its buckets."""
-    # One number per bucket: their count is set by the tables and the width, not by the data.
-    sizes = candidates.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    sizes = F.broadcast(settled(sizes))
-    candidates = candidates.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-    queries = queries.join(sizes, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    queries, candidates = _blocked(queries, candidates)
 
     def best(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"key": [], "other": [], "score": []})]
@@ -86,7 +101,7 @@ def _compare(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 found.append(pd.DataFrame({"key": asks, "other": keys[top.ravel()], "score": score}))
         return pd.concat(found[1:] or found)
 
-    by = ["bucket", "block"]
+    by = ["bucket", "part", "block"]
     # New names for the same columns, as both sides may come from one table.
     queries = queries.select("key", "vector", *by).toDF("key", "vector", *by)
     pairs = queries.groupBy(*by).cogroup(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cadence.llm import neighbours
 from cadence.llm.neighbours import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, key string"
@@ -51,6 +52,18 @@ def test_recall_does_not_depend_on_lengths(spark):
     assert recall(spark, x * np.exp(rng.normal(0, 0.3, (2000, 1)))) > 0.93
 
 
+def test_blocks_bound_both_sides_and_keep_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    queries = spark.range(400).select(F.col("id").alias("key"), F.lit(0).alias("bucket"))
+    candidates = spark.range(300).select(F.col("id").alias("key"), F.lit(0).alias("bucket"))
+    by = ["bucket", "part", "block"]
+    asked, stored = (side.select("key", *by) for side in neighbours._blocked(queries, candidates))
+    for side in (asked, stored):
+        assert side.groupBy(*by).count().agg(F.max("count")).first()[0] < 100
+    pairs = asked.join(stored.withColumnRenamed("key", "other"), by).select("key", "other")
+    assert pairs.count() == pairs.distinct().count() == 400 * 300
+
+
 def test_small_table_returns_all(spark):
     df = spark.createDataFrame([(i, [1.0, float(i)], "k") for i in range(5)], SCHEMA)
     got = nearest(df, F.col("vec_id") == 0, 20).orderBy("rank").collect()
