@@ -8,6 +8,7 @@ so the next one starts from a table and a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,14 @@ def _resized(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a single letter go."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Documents whose language can be told; those without a single letter go.
+
+    If no document is labelled, one language stands for all, so letters still decide.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        model = language_id.LanguageModel(["any"], np.zeros((2, 1), np.float32), np.zeros(1))
+    found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
