@@ -2,7 +2,9 @@
 
 A benchmark item that occurs in a text with at most ``k`` edits leaves one of
 its ``k + 1`` pieces untouched. So the pieces are searched exactly, all at once,
-and only around a hit is the item compared, by bit-parallel edit distance. The
+and only around a hit is the item compared, by bit-parallel edit distance. Short
+items must occur unchanged and as whole words, as a few edits could turn them
+into ordinary text. The
 documents are never shuffled. Benchmarks are small but not bounded, so they are
 handed to the executors in blocks of a fixed size, one pass over the documents each.
 """
@@ -28,10 +30,13 @@ def fold(text: str | None) -> str:
 
 
 class Pattern:
-    """A benchmark item, ready for approximate search with at most ``budget`` edits."""
+    """A benchmark item, ready for approximate search with at most ``budget`` edits.
 
-    def __init__(self, item_id: int, text: str, budget: int):
-        self.item_id, self.text, self.budget = item_id, text, budget
+    With ``whole``, it counts only where it neither begins nor ends within a word.
+    """
+
+    def __init__(self, item_id: int, text: str, budget: int, whole: bool = False):
+        self.item_id, self.text, self.budget, self.whole = item_id, text, budget, whole
         self.masks: dict[str, int] = {}
 
     def pieces(self) -> Iterator[tuple[int, str]]:
@@ -40,6 +45,12 @@ class Pattern:
         edges = [i * n // count for i in range(count + 1)]
         yield from ((a, self.text[a:b]) for a, b in zip(edges, edges[1:]))
 
+    def fits(self, text: str, at: int) -> bool:
+        """Whether the item may stand at ``at``: always, or only between word boundaries."""
+        end = at + len(self.text)
+        within = at > 0 and text[at - 1 : at + 1].isalnum() or end < len(text) and text[end - 1 : end + 1].isalnum()
+        return not (self.whole and within)
+
     def edits(self, text: str, at: int) -> int:
         """Fewest edits between the item and a part of ``text`` that begins near ``at``."""
         n = len(self.text)
@@ -65,7 +76,7 @@ class Pattern:
         return best
 
 
-def _passages(documents: DataFrame, items: list[tuple[int, str]], error_rate: float) -> DataFrame:
+def _passages(documents: DataFrame, items: list[tuple[int, str]], error_rate: float, min_chars: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +86,8 @@ def _passages(documents: DataFrame, items: list[tuple[int, str]], error_rate: fl
             return
         pieces: dict[str, list[tuple[Pattern, int]]] = {}
         for item_id, text in shared.value:
-            pattern = Pattern(item_id, text, int(error_rate * len(text)))
+            short = len(text) < min_chars
+            pattern = Pattern(item_id, text, 0 if short else int(error_rate * len(text)), short)
             for start, piece in pattern.pieces():
                 pieces.setdefault(piece, []).append((pattern, start))
         index = ahocorasick.Automaton()
@@ -92,6 +104,8 @@ def _passages(documents: DataFrame, items: list[tuple[int, str]], error_rate: fl
                         if best.get(pattern.item_id) == 0 or (pattern.item_id, at) in seen:
                             continue
                         seen.add((pattern.item_id, at))
+                        if not pattern.fits(text, at):
+                            continue
                         edits = pattern.edits(text, at)
                         if edits <= pattern.budget:
                             best[pattern.item_id] = min(edits, best.get(pattern.item_id, edits))
@@ -110,21 +124,21 @@ def benchmark_passages(
 
     Case and white space do not count. An item may differ by ``error_rate``
     edits per character; ``edits`` is the fewest found. Items of fewer than
-    ``min_chars`` characters, or null, are left out, as ordinary text may hold
-    them by chance. Items with a repeated or null id count once per id. Repeated
+    ``min_chars`` characters must occur without edits and as whole words. Null
+    and blank items are left out. Items with a repeated or null id count once per id. Repeated
     documents are each reported. ``text_key`` tells texts with one id apart.
     """
     blocks, size = [[]], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
         folded = fold(text)
-        if len(folded) < min_chars:
+        if not folded:
             continue
         if size > BLOCK_CHARS:
             blocks.append([])
             size = 0
         blocks[-1].append((item_id, folded))
         size += len(folded)
-    return reduce(DataFrame.union, [_passages(documents, b, error_rate) for b in blocks])
+    return reduce(DataFrame.union, [_passages(documents, b, error_rate, min_chars) for b in blocks])
 
 
 def document_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,13 @@ def test_finds_items_with_few_edits(spark):
     assert benchmark_passages(documents(spark), bench.where("false")).collect() == []
 
 
+def test_short_items_count_unchanged_and_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "two cats"), (3, " ")], "item_id long, text string")
+    rows = [(1, "Q: who  wrote Hamlet? A"), (2, "who wrote Hamlex?"), (3, "two catsuits, two cats"), (4, "two catsuits"), (5, "atwo cats")]
+    got = {(r.doc_id, r.item_id, r.edits) for r in benchmark_passages(documents(spark, rows), bench).collect()}
+    assert got == {(1, 1, 0), (3, 2, 0)}
+
+
 def test_edits_match_brute_force():
     rng = random.Random(6)
 
