@@ -6,7 +6,8 @@ and only around a hit is the item compared, by bit-parallel edit distance. Short
 items must occur unchanged and as whole words, as a few edits could turn them
 into ordinary text. The
 documents are never shuffled. Benchmarks are small but not bounded, so they are
-handed to the executors in blocks of a fixed size, one pass over the documents each.
+fetched and handed to the executors in blocks of about a fixed size, one after the
+other, with one pass over the documents each.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import read
+from cadence.llm.common import read, settled
 
-#: Characters of benchmark text searched in one pass.
+#: Characters of benchmark text searched in one pass, about.
 BLOCK_CHARS = 8_000_000
 
 
@@ -128,17 +129,17 @@ def benchmark_passages(
     and blank items are left out. Items with a repeated or null id count once per id. Repeated
     documents are each reported. ``text_key`` tells texts with one id apart.
     """
-    blocks, size = [[]], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
-        folded = fold(text)
-        if not folded:
-            continue
-        if size > BLOCK_CHARS:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item_id, folded))
-        size += len(folded)
-    return reduce(DataFrame.union, [_passages(documents, b, error_rate, min_chars) for b in blocks])
+    items = settled(benchmark.select(F.col("item_id").cast("long"), "text").distinct())
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks, found = chars // BLOCK_CHARS + 1, []
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    for block in range(blocks):
+        rows = items.where(F.col("block") == block).select("item_id", "text").collect()
+        folded = [(item_id, text) for item_id, text in ((r.item_id, fold(r.text)) for r in rows) if text]
+        passages = _passages(documents, folded, error_rate, min_chars)
+        # With several blocks, each is searched before the next is fetched.
+        found.append(settled(passages) if blocks > 1 else passages)
+    return reduce(DataFrame.union, found)
 
 
 def document_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from cadence.llm import decontamination
 from cadence.llm.decontamination import Pattern, benchmark_passages
 from tests.llm.rows import documents, odd_documents, words
 
@@ -33,6 +34,20 @@ def test_short_items_count_unchanged_and_as_whole_words(spark):
     assert got == {(1, 1, 0), (3, 2, 0)}
 
 
+def test_blocks_are_fetched_and_searched_one_by_one(spark, monkeypatch):
+    rng, steps = random.Random(8), []
+    items = [(i, words(rng, 12)) for i in range(60)]
+    search, settle = decontamination._passages, decontamination.settled
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", sum(len(t) for _, t in items) // 3)
+    monkeypatch.setattr(decontamination, "_passages", lambda docs, block, *a: steps.append(len(block)) or search(docs, block, *a))
+    monkeypatch.setattr(decontamination, "settled", lambda frame: steps.append("kept") or settle(frame))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = benchmark_passages(documents(spark, items), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(i, i, 0) for i in range(60)]
+    sizes = steps[1::2]
+    assert steps[::2] == ["kept"] * (len(sizes) + 1) and sum(sizes) == 60 and max(sizes) < 40
+
+
 def test_edits_match_brute_force():
     rng = random.Random(6)
 
