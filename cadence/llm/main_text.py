@@ -126,11 +126,12 @@ def _unwanted(e: Element, in_main: bool) -> bool:
     return bool(HIDDEN.search(e.attributes)) or not NOT_TEXT.isdisjoint(re.findall("[a-z]+", names))
 
 
-def surroundings(root: Element) -> list[tuple[int, int]]:
+def surroundings(root: Element) -> list[tuple[int, int | None]]:
     """``(subtree, parent subtree)`` of every element that could belong to a template.
 
-    Left out are elements that hold the main element or most of the page's text,
-    and prose inside the main element.
+    Left out are main elements and prose inside them. An element with most of the
+    page's text has no parent here: this page does not make it a template, but
+    loses it if others do.
     """
     found, open_ = [], [(root, False)]
     while open_:
@@ -139,8 +140,8 @@ def surroundings(root: Element) -> list[tuple[int, int]]:
         for c in e.children:
             if isinstance(c, Element):
                 open_.append((c, in_main))
-                if c.size and 2 * c.size <= root.size and c.tag not in MAIN and not (in_main and c.tag in PROSE):
-                    found.append((c.key, e.key))
+                if c.size and c.tag not in MAIN and not (in_main and c.tag in PROSE):
+                    found.append((c.key, e.key if 2 * c.size <= root.size else None))
     return found
 
 
@@ -210,7 +211,7 @@ def extract(pages: DataFrame, min_places: int = 10) -> DataFrame:
 
     places = keyed.select("host", "page", "html").mapInArrow(hashed, "host string, page long, subtree long, parent long")
     places = settled(places)
-    often = places.select("host", "subtree", "parent").distinct().groupBy("host", "subtree").count()
+    often = places.where("parent is not null").select("host", "subtree", "parent").distinct().groupBy("host", "subtree").count()
     templates = places.join(often.where(F.col("count") >= min_places), ["host", "subtree"])
     templates = templates.groupBy("page").agg(F.collect_set("subtree").alias("template"))
 

@@ -20,8 +20,10 @@ def test_templates_of_a_site_go(spark):
     banner = "<div><span>Read us daily</span></div>"
     rows = [(i, f"http://a.org/{i}", f"<body>{banner}<div><p>Story {i} has its own words</p></div></body>", 1) for i in range(12)]
     rows += [(100 + i, "http://b.org/x", f"<body>{banner}<div><p>The same story</p></div></body>", 1) for i in range(12)]
+    rows += [(50, "http://a.org/short", f"<body>{banner}<div><p>Brief</p></div></body>", 1)]
     rows += [(200, None, None, 1), (201, "", "", 1), (None, "http://a.org/", "<p>no id", 1)]
     got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string, host int")).collect()}
     assert all(got[i] == f"Story {i} has its own words" for i in range(12))
+    assert got[50] == "Brief"
     assert got[100] == "Read us daily\nThe same story"
-    assert (got[200], got[201], got[None], len(got)) == ("", "", "no id", 27)
+    assert (got[200], got[201], got[None], len(got)) == ("", "", "no id", 28)
