@@ -22,6 +22,7 @@ from cadence.operators.listening import (
 from cadence.operators.ranking import rank_top
 from cadence.plans.log_sql import LISTENING_PLAYS_CTE, LOG_FIELDS_CTE, TRACK_PLAYS_CTE
 from cadence.sources import tables
+from cadence.sources.log_files import read_play_log
 from cadence.sources.results import read_result, write_result
 
 TOP_N = 100
@@ -58,6 +59,22 @@ FROM log_fields WHERE field_count >= 5"""
 )
 
 
+def text_log_ingest_job(spark: SparkSession, log_path: str, out_dir: str | None = None) -> DataFrame:
+    """Typed plays from the text log files under ``log_path``, each with its file and line number.
+
+    Writes ``plays`` and ``quarantine`` below ``out_dir`` as :func:`ingest_play_log`
+    does. Files may be of any size, and reading them again gives the same rows.
+    """
+    use_utc(spark)
+    out = _out(spark, out_dir, "text_log_ingest_job")
+    lines = ing.parsed_lines(read_play_log(spark, log_path)).withColumn("reason", ing.ingest_outcome())
+    plays = lines.where("reason is null").withColumn("ts", ing.parse_log_time("ts_raw"))
+    plays = plays.withColumn("field_count", F.col("field_count").cast("int"))
+    write_result(plays.select(*schemas.FILE_PLAYS.fieldNames()), f"{out}/plays")
+    write_result(lines.where("reason is not null").select(*schemas.QUARANTINE.fieldNames()), f"{out}/quarantine")
+    return read_result(spark, f"{out}/plays", schemas.FILE_PLAYS)
+
+
 def session_play_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that cannot be a session play, with the first reason it fails."""
     use_utc(spark)

@@ -94,6 +94,9 @@ PLAYS = _s(
     ("field_count", IntegerType()),
 )
 
+#: Plays that keep the log file and line they came from.
+FILE_PLAYS = StructType(_s(("file_name", StringType()), ("line_no", LongType())).fields + PLAYS.fields[1:])
+
 QUARANTINE = _s(
     ("line_id", LongType()),
     ("file_name", StringType()),
