@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.config import new_run_dir, store_dir, use_utc
+from cadence.config import new_run_dir, output_root, store_dir, use_utc
 from cadence.operators import ingest as ing
 from cadence.operators.ranking import rank_top
 from cadence.operators.sessions import (
@@ -26,6 +26,7 @@ from cadence.operators.sessions import (
 from cadence.operators.store import session_documents
 from cadence.plans.log_sql import SESSIONS_CTE, sessions_cte
 from cadence.sources import tables
+from cadence.sources.folder_index import FolderIndex
 from cadence.sources.results import read_result, write_result
 from cadence.sources.store import export_json_lines, publish_documents
 
@@ -204,6 +205,52 @@ FROM sessions"""
 )
 
 
+#: The index that holds all sessions with their songs.
+SESSION_INDEX = "radio/sessions"
+
+
+def session_index_job(
+    spark: SparkSession,
+    tables_dir: str,
+    index: str = SESSION_INDEX,
+    connector: str | None = None,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    **settings: str,
+) -> DataFrame:
+    """Publish every session with its song titles and artists to a named index, and return what it holds.
+
+    ``connector`` gets ``index`` and ``settings`` as they are and must replace
+    what the index held. Without one, the index lies in a shared folder
+    (:mod:`cadence.sources.folder_index`).
+    """
+    if connector is None:
+        spark.dataSource.register(FolderIndex)
+        connector, settings = FolderIndex.name(), {"folder": f"{output_root(spark)}/index", **settings}
+    sessions = sessionize(valid_session_plays(spark, tables_dir), gap_seconds, payload_cols=("track_name", "artist_name"))
+    named = sessions.withColumnsRenamed({"tracks": "track_id", "track_names": "track_name", "artist_names": "artist_name"})
+    docs = named.select(
+        F.col("user_id").alias("user"),
+        F.col("session_id").alias("id"),
+        F.unix_millis("start_ts").alias("start"),
+        F.unix_millis("stop_ts").alias("stop"),
+        F.col("size").alias("count"),
+        F.arrays_zip("track_id", "track_name", "artist_name").alias("songs"),
+    )
+    publish_documents(docs, index, connector, **settings)
+    return spark.read.format(connector).options(**settings).load(index)
+
+
+SESSION_INDEX_JOB_SQL = (
+    "WITH "
+    + SESSIONS_CTE
+    + """
+SELECT user_id AS "user", session_id AS id, epoch_ms(min(ts)) AS start, epoch_ms(max(ts)) AS stop, count(*) AS "count",
+       list({'track_id': track_id, 'track_name': track_name, 'artist_name': artist_name}
+            ORDER BY ts, track_id, track_name, artist_name) AS songs
+FROM numbered GROUP BY user_id, session_id"""
+)
+
+
 # ---- session statistics -----------------------------------------------------
 
 #: Inactivity gaps worth comparing, in minutes.

@@ -28,6 +28,7 @@ CASES = [
     ("session_export_job", sessions.session_export_job, sessions.SESSION_EXPORT_JOB_SQL),
     ("publish_all_sessions", sessions.publish_all_sessions, sessions.PUBLISH_ALL_SESSIONS_SQL),
     ("export_sessions_json_lines", sessions.export_sessions_json_lines, sessions.EXPORT_SESSIONS_JSON_LINES_SQL),
+    ("session_index_job", sessions.session_index_job, sessions.SESSION_INDEX_JOB_SQL),
     ("session_size_histogram", sessions.session_size_histogram, sessions.SESSION_SIZE_HISTOGRAM_SQL),
     ("user_session_stats", sessions.user_session_stats, sessions.USER_SESSION_STATS_SQL),
     ("sessions_per_day", sessions.sessions_per_day, sessions.SESSIONS_PER_DAY_SQL),
