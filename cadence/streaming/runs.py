@@ -19,11 +19,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cadence import schemas
 from cadence.config import qualified, state_root, store_dir, table_path, use_utc
-from cadence.operators.ranking import top_k_per_group
+from cadence.operators.ranking import rank_top, top_k_per_group
+from cadence.sources.keyed_table import KeyedTable
 from cadence.sources.snapshots import current_snapshot, write_snapshot
 from cadence.streaming import dedup, feeds
 
@@ -31,6 +32,7 @@ FEED_TABLE = "scrobble_events"
 _SILVER_SCHEMA = StructType(
     schemas.SCROBBLE_EVENTS.fields + [StructField("batch_id", IntegerType(), True)]
 )
+TRACK_PLAYS = StructType([StructField("track_id", StringType()), StructField("plays", LongType())])
 
 
 def _key(spark: SparkSession, tables_dir: str) -> str:
@@ -145,6 +147,32 @@ def stream_track_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _complete(spark, tables_dir, "track_play_counts", feeds.track_play_counts)
 
 
+def stream_top_tracks_all_time(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` most played tracks of the whole feed.
+
+    Each micro-batch adds its plays to a table of all tracks and rewrites only
+    the parts it touches. The chart is taken from that table, so a track enters it
+    with all its earlier plays.
+    """
+    events_dir = deduplicated_events(spark, tables_dir)
+    root = _root(spark, tables_dir)
+    table = KeyedTable(spark, f"{root}/results/track_plays", TRACK_PLAYS, "track_id")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        plays = batch.where("track_id is not null").groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
+        table.merge(plays, batch_id, plays=F.coalesce("old.plays", F.lit(0)) + F.col("new.plays"))
+
+    query = (
+        event_stream(spark, events_dir)
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", f"{root}/checkpoints/track_plays")
+        .trigger(availableNow=True)
+        .start()
+    )
+    dedup.wait(query)
+    return rank_top(table.read(), [F.desc("plays"), F.col("track_id")], n)
+
+
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed sessions per listener (20-minute gap); late events join or merge sessions."""
     return _complete(
@@ -258,6 +286,14 @@ ev AS (
 
 STREAM_DEDUP_SCROBBLES_SQL = "WITH " + DEDUP_EVENTS_CTE + "\nSELECT * FROM ev"
 
+STREAM_TOP_TRACKS_ALL_TIME_SQL = (
+    "WITH "
+    + DEDUP_EVENTS_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, track_id) AS BIGINT) AS rank, track_id, count(*) AS plays
+FROM ev WHERE track_id IS NOT NULL GROUP BY track_id QUALIFY rank <= 100"""
+)
+
 STREAM_TRACK_PLAY_COUNTS_SQL = (
     "WITH "
     + DEDUP_EVENTS_CTE

@@ -78,6 +78,7 @@ CASES = [
     ("incremental_sessions_upsert", incremental.incremental_sessions_upsert, sessions.USER_SESSIONS_SQL),
     ("stream_dedup_scrobbles", streams.stream_dedup_scrobbles, streams.STREAM_DEDUP_SCROBBLES_SQL),
     ("stream_track_play_counts", streams.stream_track_play_counts, streams.STREAM_TRACK_PLAY_COUNTS_SQL),
+    ("stream_top_tracks_all_time", streams.stream_top_tracks_all_time, streams.STREAM_TOP_TRACKS_ALL_TIME_SQL),
     ("stream_user_sessions", streams.stream_user_sessions, streams.STREAM_USER_SESSIONS_SQL),
     ("stream_sessions_to_store", streams.stream_sessions_to_store, streams.STREAM_SESSIONS_TO_STORE_SQL),
     ("stream_hourly_top_tracks", streams.stream_hourly_top_tracks, streams.STREAM_HOURLY_TOP_TRACKS_SQL),
