@@ -5,9 +5,9 @@ padded at the end. Only these longest windows are counted. A phrase occurs as
 often as the windows that begin with it, so one ROLLUP over the window's columns
 sums the counts of all shorter phrases, down to the number of words.
 
-Only phrases with enough occurrences matter, and such a phrase has no rarer pair
-of neighbours. So a first pass counts pairs by hash, and windows end before a
-pair that cannot reach the threshold. Hashes that clash only keep more windows.
+Only phrases with enough occurrences matter, and no part of such a phrase is
+rarer. So a first pass counts runs of up to three words by hash, and windows end
+before a run that cannot reach the threshold. Hashes that clash only keep more.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 #: Lowers A-Z and makes every mark that ends a piece of text a full stop.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes.maketrans(bytes(range(65, 91)) + MARKS, bytes(range(97, 123)) + b"." * len(MARKS))
-#: Bits that say which hashed pairs may be frequent: 16 MiB, whatever the corpus.
-PAIR_BITS = 27
+#: Words of the longest run counted by hash first, and the bits (2 ** HASH_BITS) that say which may be frequent.
+RUN, HASH_BITS = 3, 27
 #: Words held before their windows are counted, and distinct words a task numbers before it starts anew.
-HELD, NUMBERED = 1 << 22, 1 << 20
+HELD, NUMBERED = 1 << 21, 1 << 19
 #: Bytes of a text split at a time.
 PART = 1 << 22
 
@@ -88,47 +88,54 @@ def _word_hashes(lang: str, words: Vocabulary, known: dict) -> np.ndarray:
     return hashes
 
 
-def _pair_hashes(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """A hash for each word and its next one; 0 where either ends a piece."""
-    own = hashes[numbers]
-    mixed = (own[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (own[1:] >> np.uint64(1))
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.where((numbers[:-1] != 0) & (numbers[1:] != 0), mixed, np.uint64(0))
+def _run_hashes(numbers: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each place, a hash of the two words from there on, then one of the three; 0 where they end before."""
+    run = own = hashes[numbers]
+    inside = numbers != 0
+    for length in range(1, RUN):
+        run = (run[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (own[length:] >> np.uint64(1))
+        run = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        inside = inside[:-1] & (numbers[length:] != 0)
+        yield np.append(np.where(inside, run, np.uint64(0)), np.zeros(length, np.uint64))[: len(numbers)]
 
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap over the hashes of words and of pairs of neighbours, set wherever one occurs ``least`` times."""
+    """A bitmap over the hashes of words and short runs of them, set wherever one occurs ``least`` times."""
+
+    def counted(hashes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        some = times > 0
+        return pa.record_batch([pa.array(hashes[some].view(np.int64)), pa.array(times[some])], ["key", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
         for lang, numbers, words in _numbered_words(batches):
             hashes = _word_hashes(lang, words, known)
-            single = np.bincount(numbers, minlength=len(hashes))
-            single[0] = 0
-            pairs, times = np.unique(_pair_hashes(numbers, hashes), return_counts=True)
-            keys = np.concatenate([hashes[single > 0], pairs[pairs > 0]]).view(np.int64)
-            times = np.concatenate([single[single > 0], times[pairs > 0]])
-            yield pa.record_batch([pa.array(keys), pa.array(times)], ["key", "times"])
+            times = np.bincount(numbers, minlength=len(hashes))
+            times[0] = 0
+            yield counted(hashes, times)
+            for runs in _run_hashes(numbers, hashes):
+                runs, times = np.unique(runs, return_counts=True)
+                yield counted(runs, np.where(runs > 0, times, 0))
 
     totals = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
     # Spark's bitmaps count places from 1. One short bitmap for each bucket gives the driver a fixed size.
-    place = F.col("key").bitwiseAND((1 << PAIR_BITS) - 1) + 1
+    place = F.col("key").bitwiseAND((1 << HASH_BITS) - 1) + 1
     buckets = totals.where(F.col("times") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-    bits = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
+    bits = np.zeros((1 << HASH_BITS) // 8, np.uint8)
     for bucket, part in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
         bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
     return bits
 
 
 def _set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64((1 << PAIR_BITS) - 1)
+    place = hashes & np.uint64((1 << HASH_BITS) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """``lang, w1 .. w5, times``: how often each padded window starts, for ``texts`` of ``lang, text``.
 
-    A window ends early before a pair of words that occurs fewer than ``least``
+    A window ends early before a run of words that occurs fewer than ``least``
     times, and is all null if its first word does.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, least))
@@ -139,12 +146,13 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
             hashes = _word_hashes(lang, words, known)
             often = _set(frequent.value, hashes)
             often[0] = False
-            leads = [np.where(often[numbers], numbers, 0)]
-            goes_on = np.append(_set(frequent.value, _pair_hashes(numbers, hashes)), False)
-            goes_on &= (leads[0] != 0) & (np.append(leads[0][1:], 0) != 0)
+            leads, goes_on = [np.where(often[numbers], numbers, 0)], []
+            for runs in _run_hashes(numbers, hashes):
+                goes_on.append((runs > 0) & _set(frequent.value, runs))
             for i in range(1, LONGEST):
-                ahead, further = np.zeros_like(numbers), np.zeros_like(goes_on)
-                ahead[:-i], further[: len(goes_on) - i + 1] = numbers[i:], goes_on[i - 1 :]
+                # The word i places ahead belongs to the window if its last words, at most RUN, are frequent.
+                ahead, further, skip = np.zeros_like(numbers), np.zeros(len(numbers), bool), max(0, i + 1 - RUN)
+                ahead[:-i], further[: len(numbers) - skip] = numbers[i:], goes_on[min(i, RUN - 1) - 1][skip:]
                 leads.append(np.where((leads[-1] != 0) & further, ahead, 0))
             real = numbers != 0
             found = pa.table([pa.array(w[real]) for w in leads], WORDS).group_by(WORDS).aggregate([([], "count_all")])
