@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.config import use_utc
@@ -231,6 +231,85 @@ FROM c"""
 )
 
 
+def longest_run(days: Column) -> Column:
+    """The largest number of consecutive days in an array of distinct day numbers."""
+    start = F.struct(F.lit(None).cast("int").alias("day"), F.lit(0).cast("long").alias("run"), F.lit(0).cast("long").alias("best"))
+
+    def step(so_far: Column, day: Column) -> Column:
+        run = F.when(day == so_far["day"] + 1, so_far["run"] + 1).otherwise(1)
+        return F.struct(day.alias("day"), run.alias("run"), F.greatest(so_far["best"], run).alias("best"))
+
+    return F.aggregate(F.sort_array(days), start, step, lambda end: end["best"])
+
+
+def listener_year_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's year: plays, active days, longest daily streak, new tracks, favourite track and artist.
+
+    The log is read once and reduced to plays per listener, year and day, track or
+    artist. A year has at most 366 days, so a streak is found in one small array.
+    """
+    p = _session_plays(spark, tables_dir)
+    facts = F.array(
+        F.struct(F.lit("day").alias("kind"), F.unix_date(F.to_date("ts")).cast("string").alias("key")),
+        F.struct(F.lit("track").alias("kind"), F.col("track_id").alias("key")),
+        F.struct(F.lit("artist").alias("kind"), F.nullif("artist_id", F.lit("")).alias("key")),
+    )
+    counts = (
+        p.select("user_id", F.year("ts").alias("year"), F.inline(facts))
+        .where("key is not null")
+        .groupBy("user_id", "year", "kind", "key")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    first_year = F.min("year").over(Window.partitionBy("user_id", "kind", "key"))
+    counts = counts.withColumn("new", F.col("year") == first_year)
+    is_day, is_track, is_artist = (F.col("kind") == kind for kind in ("day", "track", "artist"))
+    favourite = F.struct((-F.col("plays")).alias("less"), "key")
+    years = counts.groupBy("user_id", "year").agg(
+        F.sum(F.when(is_day, F.col("plays"))).alias("plays"),
+        F.collect_list(F.when(is_day, F.col("key").cast("int"))).alias("days"),
+        F.count_if(is_track & F.col("new")).alias("new_tracks"),
+        F.min(F.when(is_track, favourite)).alias("track"),
+        F.min(F.when(is_artist, favourite)).alias("artist"),
+    )
+    return years.select(
+        "user_id",
+        "year",
+        "plays",
+        F.size("days").cast("long").alias("active_days"),
+        longest_run(F.col("days")).alias("longest_streak"),
+        "new_tracks",
+        F.col("track.key").alias("top_track"),
+        (-F.col("track.less")).alias("top_track_plays"),
+        F.col("artist.key").alias("top_artist"),
+        F.coalesce(-F.col("artist.less"), F.lit(0)).alias("top_artist_plays"),
+    )
+
+
+LISTENER_YEAR_REVIEW_SQL = (
+    "WITH "
+    + SESSION_PLAYS_CTE
+    + """,
+p AS (SELECT user_id, CAST(year(ts) AS INTEGER) AS year, CAST(ts AS DATE) AS day, track_id, nullif(artist_id, '') AS artist_id
+      FROM session_plays),
+d AS (SELECT DISTINCT user_id, year, day FROM p),
+runs AS (SELECT user_id, year, count(*) AS run
+         FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id, year ORDER BY day) AS INTEGER) AS island FROM d)
+         GROUP BY user_id, year, island),
+streaks AS (SELECT user_id, year, max(run) AS longest_streak FROM runs GROUP BY ALL),
+firsts AS (SELECT user_id, track_id, min(year) AS year FROM p GROUP BY 1, 2),
+news AS (SELECT user_id, year, count(*) AS new_tracks FROM firsts GROUP BY 1, 2),
+tracks AS (SELECT user_id, year, track_id AS top_track, count(*) AS top_track_plays FROM p GROUP BY 1, 2, 3
+           QUALIFY row_number() OVER (PARTITION BY user_id, year ORDER BY count(*) DESC, track_id) = 1),
+artists AS (SELECT user_id, year, artist_id AS top_artist, count(*) AS top_artist_plays FROM p WHERE artist_id IS NOT NULL
+            GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY user_id, year ORDER BY count(*) DESC, artist_id) = 1),
+years AS (SELECT user_id, year, count(*) AS plays, count(DISTINCT day) AS active_days FROM p GROUP BY 1, 2)
+SELECT user_id, year, plays, active_days, longest_streak, coalesce(new_tracks, 0) AS new_tracks, top_track, top_track_plays,
+       top_artist, coalesce(top_artist_plays, 0) AS top_artist_plays
+FROM years JOIN streaks USING (user_id, year) JOIN tracks USING (user_id, year)
+LEFT JOIN news USING (user_id, year) LEFT JOIN artists USING (user_id, year)"""
+)
+
+
 def artist_top_tracks(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Each artist id's ``n`` most played tracks."""
     p = ing.plays_with(_lines(spark, tables_dir), 6, "artist_id", "track_id")

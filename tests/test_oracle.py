@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cadence.plans import activity, graph, incremental, log_jobs, quality, sessions, store
+from cadence.plans import activity, graph, incremental, log_jobs, quality, session_times, sessions, store
 from cadence.streaming import runs as streams
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -36,6 +36,10 @@ CASES = [
     ("play_gap_histogram", sessions.play_gap_histogram, sessions.PLAY_GAP_HISTOGRAM_SQL),
     ("session_gap_comparison", sessions.session_gap_comparison, sessions.SESSION_GAP_COMPARISON_SQL),
     ("weekly_chart_history", activity.weekly_chart_history, activity.WEEKLY_CHART_HISTORY_SQL),
+    ("listener_year_review", activity.listener_year_review, activity.LISTENER_YEAR_REVIEW_SQL),
+    ("listeners_active_together", session_times.listeners_active_together, session_times.LISTENERS_ACTIVE_TOGETHER_SQL),
+    ("last_session_before_event", session_times.last_session_before_event, session_times.LAST_SESSION_BEFORE_EVENT_SQL),
+    ("session_percentiles", session_times.session_percentiles, session_times.SESSION_PERCENTILES_SQL),
     ("track_name_per_id", quality.track_name_per_id, quality.TRACK_NAME_PER_ID_SQL),
     ("missing_track_id_recovery", quality.missing_track_id_recovery, quality.MISSING_TRACK_ID_RECOVERY_SQL),
     ("session_store_dedup", store.session_store_dedup, store.SESSION_STORE_DEDUP_SQL),
