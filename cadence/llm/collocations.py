@@ -100,11 +100,22 @@ def _run_hashes(numbers: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]
 
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap over the hashes of words and short runs of them, set wherever one occurs ``least`` times."""
+    """A bitmap over the hashes of words and short runs of them, set wherever one occurs ``least`` times.
 
-    def counted(hashes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        some = times > 0
-        return pa.record_batch([pa.array(hashes[some].view(np.int64)), pa.array(times[some])], ["key", "times"])
+    Hashes travel packed: each task sends one array for every range of them, and
+    a range is summed up by itself. There are a few ranges for each shuffle partition.
+    """
+    spark = texts.sparkSession
+    range_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+
+    def packed(hashes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        """Ascending ``hashes``, cut into ranges by their first bits."""
+        first = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+        edges = [*np.searchsorted(hashes, first).tolist(), len(hashes)]
+        keys, times = hashes.astype(np.uint32), np.minimum(times, least).astype(np.uint32)
+        rows = [(i, keys[a:b].tobytes(), times[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        columns = zip(*rows) if rows else ([], [], [])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["range", "keys", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
@@ -112,15 +123,23 @@ def _frequent(texts: DataFrame, least: int) -> np.ndarray:
             hashes = _word_hashes(lang, words, known)
             times = np.bincount(numbers, minlength=len(hashes))
             times[0] = 0
-            yield counted(hashes, times)
+            order = np.flatnonzero(times)[np.argsort(hashes[times > 0])]
+            yield packed(hashes[order], times[order])
             for runs in _run_hashes(numbers, hashes):
-                runs, times = np.unique(runs, return_counts=True)
-                yield counted(runs, np.where(runs > 0, times, 0))
+                yield packed(*np.unique(runs[runs > 0], return_counts=True))
+
+    def often(part: pa.Table) -> pa.Table:
+        keys, times = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint32) for c in ("keys", "times"))
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        found = keys[starts[np.add.reduceat(times[order], starts, dtype=np.int64) >= least]]
+        return pa.table({"place": (found & np.uint32((1 << HASH_BITS) - 1)).astype(np.int64)})
 
-    totals = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    found = texts.mapInArrow(count, "range int, keys binary, times binary").groupBy("range").applyInArrow(often, "place long")
     # Spark's bitmaps count places from 1. One short bitmap for each bucket gives the driver a fixed size.
-    place = F.col("key").bitwiseAND((1 << HASH_BITS) - 1) + 1
-    buckets = totals.where(F.col("times") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+    place = F.col("place") + 1
+    buckets = found.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
     bits = np.zeros((1 << HASH_BITS) // 8, np.uint8)
     for bucket, part in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
         bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
