@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read, settled
+from cadence.llm.hash_bits import among, often
 
 #: Words of the longest phrase.
 LONGEST = 5
@@ -28,8 +29,8 @@ WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 #: Lowers A-Z and makes every mark that ends a piece of text a full stop.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes.maketrans(bytes(range(65, 91)) + MARKS, bytes(range(97, 123)) + b"." * len(MARKS))
-#: Words of the longest run counted by hash first, and the bits (2 ** HASH_BITS) that say which may be frequent.
-RUN, HASH_BITS = 3, 27
+#: Words of the longest run counted by hash first.
+RUN = 3
 #: Words held before their windows are counted, and distinct words a task numbers before it starts anew.
 HELD, NUMBERED = 1 << 21, 1 << 19
 #: Bytes of a text split at a time.
@@ -58,8 +59,8 @@ def _words(text: str | None) -> Iterator[list[bytes]]:
         at = end
 
 
-def _numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, Vocabulary]]:
-    """Languages with the numbers of their words, some millions at a time."""
+def _numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, np.ndarray], Vocabulary]]:
+    """The numbers of each language's words, some millions at a time."""
     words, held, size = Vocabulary(), defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -68,9 +69,9 @@ def _numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np
                 size += len(part)
             held[lang].append(np.zeros(1, np.int32))
             if size > HELD or len(words) > NUMBERED:
-                yield from ((name, np.concatenate(parts), words) for name, parts in held.items())
+                yield {name: np.concatenate(parts) for name, parts in held.items()}, words
                 words, held, size = words if len(words) < NUMBERED else Vocabulary(), defaultdict(list), 0
-    yield from ((name, np.concatenate(parts), words) for name, parts in held.items())
+    yield {name: np.concatenate(parts) for name, parts in held.items()}, words
 
 
 def _word_hashes(lang: str, words: Vocabulary, known: dict) -> np.ndarray:
@@ -78,9 +79,9 @@ def _word_hashes(lang: str, words: Vocabulary, known: dict) -> np.ndarray:
     import xxhash
 
     seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "replace"))
-    if known.get("words") is not words:
+    if known.get(None) is not words:
         known.clear()
-        known["words"] = words
+        known[None] = words
     hashes = known.get(lang, np.zeros(0, np.uint64))
     new = list(words)[len(hashes) :]
     fresh = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in new), np.uint64, len(new))
@@ -100,55 +101,18 @@ def _run_hashes(numbers: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]
 
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap over the hashes of words and short runs of them, set wherever one occurs ``least`` times.
+    """A bitmap over the hashes of words and short runs of them, set wherever one occurs ``least`` times."""
 
-    Hashes travel packed: each task sends one array for every range of them, and
-    a range is summed up by itself. There are a few ranges for each shuffle partition.
-    """
-    spark = texts.sparkSession
-    range_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-
-    def packed(hashes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        """Ascending ``hashes``, cut into ranges by their first bits."""
-        first = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
-        edges = [*np.searchsorted(hashes, first).tolist(), len(hashes)]
-        keys, times = hashes.astype(np.uint32), np.minimum(times, least).astype(np.uint32)
-        rows = [(i, keys[a:b].tobytes(), times[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        columns = zip(*rows) if rows else ([], [], [])
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["range", "keys", "times"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         known: dict = {}
-        for lang, numbers, words in _numbered_words(batches):
-            hashes = _word_hashes(lang, words, known)
-            times = np.bincount(numbers, minlength=len(hashes))
-            times[0] = 0
-            order = np.flatnonzero(times)[np.argsort(hashes[times > 0])]
-            yield packed(hashes[order], times[order])
-            for runs in _run_hashes(numbers, hashes):
-                yield packed(*np.unique(runs[runs > 0], return_counts=True))
-
-    def often(part: pa.Table) -> pa.Table:
-        keys, times = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint32) for c in ("keys", "times"))
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        found = keys[starts[np.add.reduceat(times[order], starts, dtype=np.int64) >= least]]
-        return pa.table({"place": (found & np.uint32((1 << HASH_BITS) - 1)).astype(np.int64)})
-
-    found = texts.mapInArrow(count, "range int, keys binary, times binary").groupBy("range").applyInArrow(often, "place long")
-    # Spark's bitmaps count places from 1. One short bitmap for each bucket gives the driver a fixed size.
-    place = F.col("place") + 1
-    buckets = found.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-    bits = np.zeros((1 << HASH_BITS) // 8, np.uint8)
-    for bucket, part in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
-        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return bits
-
-
-def _set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64((1 << HASH_BITS) - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        for texts, words in _numbered_words(batches):
+            found = [np.zeros(0, np.uint64)]
+            for lang, numbers in texts.items():
+                hashes = _word_hashes(lang, words, known)
+                found += [hashes[numbers[numbers != 0]], *(run[run > 0] for run in _run_hashes(numbers, hashes))]
+            yield np.unique(np.concatenate(found), return_counts=True)
+
+    return often(texts, runs, least)
 
 
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
@@ -161,27 +125,28 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
-        for lang, numbers, words in _numbered_words(batches):
-            hashes = _word_hashes(lang, words, known)
-            often = _set(frequent.value, hashes)
-            often[0] = False
-            leads, goes_on = [np.where(often[numbers], numbers, 0)], []
-            for runs in _run_hashes(numbers, hashes):
-                goes_on.append((runs > 0) & _set(frequent.value, runs))
-            for i in range(1, LONGEST):
-                # The word i places ahead belongs to the window if its last words, at most RUN, are frequent.
-                ahead, further, skip = np.zeros_like(numbers), np.zeros(len(numbers), bool), max(0, i + 1 - RUN)
-                ahead[:-i], further[: len(numbers) - skip] = numbers[i:], goes_on[min(i, RUN - 1) - 1][skip:]
-                leads.append(np.where((leads[-1] != 0) & further, ahead, 0))
-            real = numbers != 0
-            found = pa.table([pa.array(w[real]) for w in leads], WORDS).group_by(WORDS).aggregate([([], "count_all")])
+        for texts, words in _numbered_words(batches):
             names = pa.array(list(words), pa.binary()).cast(pa.string())
-            columns = []
-            for w in WORDS:
-                place = found[w].combine_chunks().to_numpy()
-                columns.append(names.take(pa.array(place, mask=place == 0)))
-            columns = [pa.array([lang] * len(found)), *columns, found["count_all"].combine_chunks()]
-            yield from pa.table(columns, ["lang", *WORDS, "times"]).to_batches(max_chunksize=1 << 16)
+            for lang, numbers in texts.items():
+                hashes = _word_hashes(lang, words, known)
+                single = among(frequent.value, hashes)
+                single[0] = False
+                leads, goes_on = [np.where(single[numbers], numbers, 0)], []
+                for runs in _run_hashes(numbers, hashes):
+                    goes_on.append((runs > 0) & among(frequent.value, runs))
+                for i in range(1, LONGEST):
+                    # The word i places ahead belongs to the window if its last words, at most RUN, are frequent.
+                    ahead, further, skip = np.zeros_like(numbers), np.zeros(len(numbers), bool), max(0, i + 1 - RUN)
+                    ahead[:-i], further[: len(numbers) - skip] = numbers[i:], goes_on[min(i, RUN - 1) - 1][skip:]
+                    leads.append(np.where((leads[-1] != 0) & further, ahead, 0))
+                real = numbers != 0
+                found = pa.table([pa.array(w[real]) for w in leads], WORDS).group_by(WORDS).aggregate([([], "count_all")])
+                columns = []
+                for w in WORDS:
+                    place = found[w].combine_chunks().to_numpy()
+                    columns.append(names.take(pa.array(place, mask=place == 0)))
+                columns = [pa.array([lang] * len(found)), *columns, found["count_all"].combine_chunks()]
+                yield from pa.table(columns, ["lang", *WORDS, "times"]).to_batches(max_chunksize=1 << 16)
 
     strings = ", ".join(f"{w} string" for w in WORDS)
     counted = texts.mapInArrow(windows, f"lang string, {strings}, times long")
