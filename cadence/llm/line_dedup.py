@@ -1,24 +1,40 @@
 """Repeated and nearly repeated lines across documents.
 
-Two lines within ``k`` edits share one of ``k + 1`` segments of the shorter one.
-So each distinct line is filed under the hashes of its own segments, and looks up
-those of its substrings that a shorter or equal line's segment could align with,
-given both lengths. Lines that meet there are paired if their characters could
-differ by ``k`` edits, and then compared by edit distance, bit-parallel and only
-within ``k`` of the diagonal.
+Lines are similar if few words differ, the more the longer the line, and at most
+one of these is missing or added. A line within ``k`` changes of a shorter or
+equal one shares one of ``k + 1`` segments with it. So each line is filed under
+the hashes of its own segments, and looks up those of its substrings that a
+segment of such a line could align with, given both lengths. Lines of a few words
+are compared by characters in the same way. Lines that meet are paired if their
+words or characters could differ so little, and then compared bit-parallel, only
+along the diagonals that are allowed.
+
+Most segments are found in one line only. A first pass tells which may be found
+again (:mod:`cadence.llm.hash_bits`), and only those are shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from cadence.llm.common import read, row_key, settled
+from cadence.llm.common import chunks, read, row_key, settled
+from cadence.llm.hash_bits import HASH_BITS, among, bitmap, often
+
+#: Lines of fewer words are compared by characters.
+FEWEST_WORDS = 8
+#: Characters hashed at a time, and keys packed at a time.
+CHARACTERS, KEYS = 1 << 20, 1 << 21
+#: Lines of one segment that a task compares with each other; more are cut into blocks.
+BLOCK = 1000
+ODD = 0x9E3779B97F4A7C15
+WORD = re.compile(r"[^\x00-\x20]+")
 
 
 def edits_within(a: str, b: str, most: int) -> int | None:
@@ -49,25 +65,27 @@ def edits_within(a: str, b: str, most: int) -> int | None:
     return next((d for d in range(most + 1) if reach[d] >> last & 1), None)
 
 
-def _segment(text: Column, at: Column, size: Column, own: Column, shorter: Column, i: int) -> Column:
-    """Key of the part of ``text`` from ``at`` on, as segment ``i`` of a line of ``shorter`` characters."""
-    key = F.xxhash64(shorter, F.lit(i), F.substring(text, at + 1, size))
-    return F.when((at >= 0) & (at + size <= own), key)
+def most_changed_words(words: np.ndarray | int) -> np.ndarray | int:
+    """How many words may differ between two lines, of which the shorter has so many ``words``."""
+    return 2 + words // 20
 
 
-def segment_keys(text: Column, size: Column, most: int) -> tuple[list[Column], list[Column]]:
-    """Keys that a line is filed under, and keys that it looks up."""
-    filed, sought = [], []
-    for less in range(most + 1):
-        shorter = size - less
-        for i in range(most + 1):
-            start = F.floor(shorter * i / (most + 1)).cast("int")
-            length = F.floor(shorter * (i + 1) / (most + 1)).cast("int") - start
-            if not less:
-                filed.append(_segment(text, start, length, size, shorter, i))
-            for shift in range(max(-i, less - (most - i)), min(i, less + most - i) + 1):
-                sought.append(_segment(text, start + shift, length, size, shorter, i))
-    return filed, sought
+def changed_words(a: list[str], b: list[str]) -> int | None:
+    """How many words differ between ``a`` and ``b``, of which one may have a word more; None if lengths differ by more."""
+    a, b = (a, b) if len(a) <= len(b) else (b, a)
+    if len(b) - len(a) > 1:
+        return None
+    apart = sum((x != y) << i for i, (x, y) in enumerate(zip(a, b)))
+    if len(a) == len(b):
+        return apart.bit_count()
+    shifted = sum((x != y) << i for i, (x, y) in enumerate(zip(a, b[1:])))
+    # The added word stands best right before a word that would differ without it.
+    least, before = 1 + apart.bit_count(), 0
+    while apart:
+        at = apart & -apart
+        least = min(least, 1 + before + (shifted & -at).bit_count())
+        apart, before = apart ^ at, before + 1
+    return least
 
 
 def character_parity(lines: pa.Array) -> pa.Array:
@@ -82,15 +100,82 @@ def character_parity(lines: pa.Array) -> pa.Array:
     return pa.array(odd[ends[1:]] ^ odd[ends[:-1]])
 
 
-def with_parity(lines: DataFrame) -> DataFrame:
-    """``lines`` with the character parity of ``line`` in ``parity``."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers spread over all bits."""
+    values = (values + np.uint64(1)) * np.uint64(ODD)
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
+
+
+class Stretches:
+    """Hashes of any stretches of a row of numbers, each at the cost of one subtraction."""
+
+    powers = inverses = np.ones(1, np.uint64)
+
+    def __init__(self, values: np.ndarray):
+        if len(Stretches.powers) <= len(values):
+            for name, base in (("powers", ODD), ("inverses", pow(ODD, -1, 1 << 64))):
+                steps = np.full(2 * len(values) + 1, base, np.uint64)
+                steps[0] = 1
+                setattr(Stretches, name, np.cumprod(steps, dtype=np.uint64))
+        self.sums = np.append(np.uint64(0), np.cumsum(_mixed(values) * Stretches.powers[: len(values)], dtype=np.uint64))
+
+    def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (self.sums[stop] - self.sums[start]) * Stretches.inverses[start]
+
+
+def _named(hashes: np.ndarray, size: np.ndarray, part: np.ndarray | int, kind: int) -> np.ndarray:
+    """Keys of stretches as part ``part`` of a line of ``size`` words or characters."""
+    return _mixed(hashes ^ _mixed((size * 4096 + part * 2 + kind).astype(np.uint64)))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("parity", character_parity(batch.column("line")))
 
-    # Not as a UDF: Spark would hold every row back, on disk if memory is short, until its parity is known.
-    return lines.mapInArrow(add, StructType([*lines.schema, StructField("parity", LongType())]))
+def segment_keys(lines: pa.Array, max_edits: int, min_chars: int) -> dict[str, np.ndarray]:
+    """The segments that ``lines`` are filed under or look up: ``line, key, filed, parity, most``.
+
+    ``line`` is the place in ``lines``. ``parity`` has 64 bits, of which one
+    change flips at most two, and ``most`` is the number of changes allowed. A
+    line finds its own segments as filed ones.
+    """
+    lines = lines.cast(pa.large_string())
+    text = "".join(lines.to_pylist())
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    ends = np.append(0, np.cumsum(pc.utf8_length(lines).to_numpy())).astype(np.int64)
+    size, own, found = np.diff(ends), Stretches(codes.astype(np.uint64)), []
+
+    # Words, and the first one of each line.
+    edge = np.zeros(len(codes) + 1, bool)
+    edge[ends] = True
+    blank = codes <= 32
+    start = np.flatnonzero(~blank & (np.append(True, blank)[:-1] | edge[:-1]))
+    stop = np.flatnonzero(~blank & (np.append(blank, True)[1:] | edge[1:])) + 1
+    words, first = own(start, stop), np.searchsorted(start, ends)
+    count, across = np.diff(first), Stretches(words)
+    flips = np.append(0, np.bitwise_xor.accumulate(np.int64(1) << (_mixed(words) & np.uint64(63)).astype(np.int64)))
+    parity = flips[first[1:]] ^ flips[first[:-1]]
+    for less in (0, 1):
+        line = np.flatnonzero((size >= min_chars) & (count - less >= FEWEST_WORDS))
+        shorter = count[line] - less
+        parts = most_changed_words(shorter) + 1
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        line, shorter, parts = (np.repeat(x, parts) for x in (line, shorter, parts))
+        begin, end = first[line] + shorter * part // parts, first[line] + shorter * (part + 1) // parts
+        for shift in range(less + 1):
+            key = _named(across(begin + shift, end + shift), shorter, part, 0)
+            found.append((line, key, np.full(len(line), not less), parity[line], parts - 1))
+
+    # Lines of a word or two more may still be a few characters away.
+    few = np.flatnonzero((size >= min_chars) & (count < FEWEST_WORDS + max_edits))
+    parity = character_parity(lines).to_numpy()
+    for less in range(max_edits + 1):
+        shorter = size[few] - less
+        for part in range(max_edits + 1):
+            begin, end = (shorter * (part + i) // (max_edits + 1) for i in (0, 1))
+            for shift in range(max(-part, less - (max_edits - part)), min(part, less + max_edits - part) + 1):
+                inside = (begin + shift >= 0) & (end + shift <= size[few]) & (shorter >= min_chars)
+                line, at = few[inside], ends[few[inside]] + shift
+                key = _named(own(at + begin[inside], at + end[inside]), shorter[inside], part, 1)
+                found.append((line, key, np.full(len(line), not less and not shift), parity[line], np.full(len(line), max_edits)))
+    return dict(zip(("line", "key", "filed", "parity", "most"), map(np.concatenate, zip(*found))))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -99,48 +184,92 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
 
 
+def _distinct_keys(batches: Iterator[pa.RecordBatch], max_edits: int, min_chars: int) -> Iterator[tuple[np.ndarray, dict]]:
+    """The ids of a batch's distinct lines with their :func:`segment_keys`, a bounded number of characters at once."""
+    for batch in batches:
+        ids, places = np.unique(batch.column("id").to_numpy(), return_index=True)
+        lines = batch.column("line").take(pa.array(places))
+        for start, stop in chunks(pc.utf8_length(lines).to_pylist(), CHARACTERS):
+            yield ids[start:stop], segment_keys(lines[start:stop], max_edits, min_chars)
+
+
+def similar_pairs(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Pairs ``a, b`` of ids of ``lines`` (``id, line``) that share a segment and could be similar."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        held, size = [np.zeros(0, np.uint64)], 0
+        for _, found in _distinct_keys(batches, max_edits, min_chars):
+            # A filed segment counts twice, so two of them or one with a lookup reach 3.
+            held += [found["key"], found["key"][found["filed"]]]
+            size += len(found["key"])
+            if size > KEYS:
+                yield np.unique(np.concatenate(held), return_counts=True)
+                held, size = [np.zeros(0, np.uint64)], 0
+        yield np.unique(np.concatenate(held), return_counts=True)
+
+    shared = lines.sparkSession.sparkContext.broadcast(often(lines, hashes, 3))
+
+    def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, found in _distinct_keys(batches, max_edits, min_chars):
+            some = among(shared.value, found["key"])
+            key, filed, parity, most = (found[c][some] for c in ("key", "filed", "parity", "most"))
+            columns = [key.view(np.int64), ids[found["line"][some]], filed, parity, most.astype(np.int32)]
+            yield pa.record_batch([pa.array(c) for c in columns], ["key", "id", "filed", "parity", "most"])
+
+    rows = lines.mapInArrow(shared_keys, "key long, id long, filed boolean, parity long, most int")
+    rows = rows.repartition("key").dropDuplicates(["key", "id", "filed"])
+    rows = rows.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("size > 1")
+    rows = settled(rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).drop("size"))
+
+    # Each pair of blocks of a common segment is a group of its own.
+    own, every = F.pmod("id", "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    filed = rows.where("filed").select("key", own.alias("i"), every.alias("j"), F.col("id").alias("a"), F.col("parity").alias("a_parity"), "most")
+    sought = rows.select("key", every.alias("i"), own.alias("j"), F.col("id").alias("b"), "parity")
+    near = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("parity"))) <= 2 * F.col("most")
+    pairs = filed.join(sought, ["key", "i", "j"]).where((F.col("a") != F.col("b")) & near)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def line_classes(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> tuple[DataFrame, DataFrame]:
-    """Distinct lines ``id, first, copies``, and the links ``a, b, edits`` between similar ones.
+    """Distinct lines ``id, first, copies``, and the links ``a, b, edits, words`` between similar ones.
 
     ``first`` is the line's first place by document id. Lines of at least
     ``min_chars`` characters are linked if at most ``max_edits`` edits turn one
-    into the other.
+    into the other (``edits``; null if more are needed), and lines of eight words or
+    more also if at most :func:`most_changed_words` differ (``words``).
     """
     lines = _lines(documents)
-    size = F.length("line")
-    filed, sought = segment_keys(F.col("line"), size, max_edits)
-    keys = {f"f{i}": c for i, c in enumerate(filed)} | {f"s{i}": c for i, c in enumerate(sought)}
-    keyed = [F.when(size >= min_chars, c).alias(n) for n, c in keys.items()]
-    signed = with_parity(lines).select("id", F.struct("doc_id", "doc", "at").alias("place"), "parity", *keyed)
-    # Copies have equal keys; taking the largest keeps the aggregate on plain numbers.
-    classes = settled(
-        signed.groupBy("id").agg(
-            F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), *[F.max(n).alias(n) for n in ["parity", *keys]]
-        )
-    )
-
-    def by_key(names: str, role: str) -> DataFrame:
-        columns = F.array(*[F.col(n) for n in keys if n[0] == names])
-        found = classes.select(F.col("id").alias(role), F.col("parity").alias(f"{role}_parity"), F.explode(columns).alias("key"))
-        return found.where("key is not null")
-
-    # Checked within the join, so lines that share one part and differ in the rest are never paired.
-    near = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= 2 * max_edits
-    pairs = by_key("f", "a").join(by_key("s", "b"), "key").where((F.col("a") != F.col("b")) & near)
-    pairs = settled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    place = F.struct("doc_id", "doc", "at")
+    classes = settled(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
+    long = lines.where(F.length("line") >= min_chars).select("id", "line")
+    pairs = settled(similar_pairs(long, max_edits, min_chars))
+
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = lines.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    bits = bitmap(wanted.select(F.col("id").bitwiseAND((1 << HASH_BITS) - 1).alias("place")))
+    bits = documents.sparkSession.sparkContext.broadcast(bits)
+
+    def perhaps_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(among(bits.value, batch.column("id").to_numpy().view(np.uint64))))
+
+    texts = long.mapInArrow(perhaps_wanted, long.schema).groupBy("id").agg(F.first("line").alias("line"))
     texts = settled(texts)
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = batch.column("x").to_pylist(), batch.column("y").to_pylist()
-            edits = pa.array([edits_within(s, t, max_edits) for s, t in zip(x, y)], pa.int32())
-            yield pa.record_batch([batch.column("a"), batch.column("b"), edits], ["a", "b", "edits"])
+            edits, words = [], []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                edits.append(edits_within(x, y, max_edits))
+                x, y = WORD.findall(x), WORD.findall(y)
+                least = min(len(x), len(y))
+                changed = changed_words(x, y) if least >= FEWEST_WORDS else None
+                words.append(changed if changed is not None and changed <= most_changed_words(least) else None)
+            columns = [batch.column("a"), batch.column("b"), pa.array(edits, pa.int32()), pa.array(words, pa.int32())]
+            yield pa.record_batch(columns, ["a", "b", "edits", "words"])
 
-    links = both.mapInArrow(compare, "a long, b long, edits int").where("edits is not null")
-    return classes.select("id", "first", "copies"), settled(links)
+    links = both.mapInArrow(compare, "a long, b long, edits int, words int").where("edits is not null or words is not null")
+    return classes, settled(links)
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -149,7 +278,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     Adds ``lines`` and ``removed``, the numbers of lines that were not blank and
     of those taken out, in the struct ``found``; the row itself is the struct
     ``row``, with the remaining lines in its ``text``. A line goes if it is not
-    the first of its copies, or if a line within ``max_edits`` edits comes first.
+    the first of its copies, or if a similar one (see :func:`line_classes`) comes first.
     Documents are ordered by id, nulls first. Blank lines stay, and so does a
     null text. Rows that repeat both id and text keep the same lines.
     """

@@ -8,6 +8,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cadence.llm import line_dedup
 from cadence.llm.line_dedup import character_parity, drop_repeated_lines, edits_within, line_classes
 from tests.llm.rows import documents, words
 
@@ -66,3 +67,39 @@ def test_first_line_stays(spark):
     assert sorted(tuple(r)[:4] for r in got if r.doc_id not in (1, 6)) == [(2, "new\n", 3, 2), (3, "", 1, 1), (4, None, 0, 0), (5, "", 0, 0)]
     assert {r.text for r in got if r.doc_id == 1} == {line + "!"} and all(r.key == "x" for r in got)
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_lines_with_changed_words_match_brute_force(spark):
+    rng, lines = random.Random(5), set()
+    for size in (8, 9, 10, 25, 60, 130):
+        for _ in range(3):
+            line = words(rng, size).split()
+            for _ in range(8):
+                changed = list(line)
+                for _ in range(rng.randint(0, 2 + size // 15)):
+                    changed[rng.randrange(len(changed))] = words(rng, 1)
+                at = rng.randrange(len(changed))
+                changed[at : at + rng.randint(0, 1)] = rng.choice([[], [words(rng, 1)]])
+                lines.add("  ".join(changed))
+    lines = sorted(x for x in lines if len(x) >= 10)
+    _, links = line_classes(documents(spark, list(enumerate(lines))), 2, 10)
+    ids = {r.id: r.line for r in spark.createDataFrame([(x,) for x in lines], "line string").select("line", F.xxhash64("line").alias("id")).collect()}
+    got = {tuple(sorted((ids[r.a], ids[r.b]))): r.words for r in links.where("words is not null").collect()}
+    want = {}
+    for a, b in itertools.combinations(lines, 2):
+        x, y = sorted((a.split(), b.split()), key=len)
+        if len(y) - len(x) > 1 or len(x) < 8:
+            continue
+        gaps = [y] if len(x) == len(y) else [y[:i] + y[i + 1 :] for i in range(len(y))]
+        apart = min(sum(p != q for p, q in zip(x, g)) for g in gaps) + len(y) - len(x)
+        if apart <= 2 + len(x) // 20:
+            want[a, b] = apart
+    assert len(want) > 100 and got == want
+
+
+def test_common_segment_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    start = "one two three four five six seven eight nine ten "
+    rows = [(i, start + f"{i} {i} {i % 2} end") for i in range(60)]
+    _, links = line_classes(documents(spark, rows))
+    assert links.where("words is not null").count() == 2 * 30 * 29 // 2
