@@ -102,15 +102,19 @@ def _passages(documents: DataFrame, items: list[tuple[int, str]], error_rate: fl
                 for end, (size, owners) in index.iter(text):
                     for pattern, start in owners:
                         at = end + 1 - size - start
-                        if best.get(pattern.item_id) == 0 or (pattern.item_id, at) in seen:
+                        # Items are told apart by their text, as several may share an id.
+                        if best.get(pattern) == 0 or (pattern, at) in seen:
                             continue
-                        seen.add((pattern.item_id, at))
+                        seen.add((pattern, at))
                         if not pattern.fits(text, at):
                             continue
                         edits = pattern.edits(text, at)
                         if edits <= pattern.budget:
-                            best[pattern.item_id] = min(edits, best.get(pattern.item_id, edits))
-                rows += [(doc_id, key, item, edits) for item, edits in best.items()]
+                            best[pattern] = min(edits, best.get(pattern, edits))
+                fewest: dict[int | None, int] = {}
+                for pattern, edits in best.items():
+                    fewest[pattern.item_id] = min(edits, fewest.get(pattern.item_id, edits))
+                rows += [(doc_id, key, item, edits) for item, edits in fewest.items()]
             columns = list(zip(*rows)) or [()] * 4
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "text_key", "item_id", "edits"])
 

@@ -34,6 +34,16 @@ def test_short_items_count_unchanged_and_as_whole_words(spark):
     assert got == {(1, 1, 0), (3, 2, 0)}
 
 
+def test_items_that_share_an_id_are_all_found(spark):
+    """The items begin alike, so their pieces meet at the same place."""
+    start = "the quick brown fox jumps over the lazy dog and then "
+    ends = ["sleeps until the sun is up again", "runs back home through the dark wood", "eats all the cheese in the old barn", "sings"]
+    bench = [(1, start + ends[0]), (1, start + ends[1]), (None, start + ends[2]), (None, start + ends[3] * 9)]
+    rows = [(i, f"before {text} after") for i, (_, text) in enumerate(bench)] + [(9, start)]
+    found = benchmark_passages(documents(spark, rows), spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id or 0, r.edits) for r in found) == [(0, 1, 0), (1, 1, 0), (2, 0, 0), (3, 0, 0)]
+
+
 def test_blocks_are_fetched_and_searched_one_by_one(spark, monkeypatch):
     rng, steps = random.Random(8), []
     items = [(i, words(rng, 12)) for i in range(60)]
