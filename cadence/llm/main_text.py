@@ -17,10 +17,12 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from cadence.llm.common import read, row_key, settled
+from cadence.llm.common import read, row_key, stored
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea title iframe xmp noembed noframes".split())
@@ -210,22 +212,32 @@ def extract(pages: DataFrame, min_places: int = 10) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for t, c in columns], ["host", "page", "subtree", "parent"])
 
     places = keyed.select("host", "page", "html").mapInArrow(hashed, "host string, page long, subtree long, parent long")
-    places = settled(places)
+    places = stored(places, "page-parts")
     often = places.where("parent is not null").select("host", "subtree", "parent").distinct().groupBy("host", "subtree").count()
     templates = places.join(often.where(F.col("count") >= min_places), ["host", "subtree"])
     templates = templates.groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            packed = pa.array([pack((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column("html")], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("html"), "html", packed)
+
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
             for page, template in zip(batch.column("html"), batch.column("template").to_pylist()):
-                root = parse(page.as_py() or "")
+                root = parse(unpack(page.as_py()).decode())
                 if template:
                     measure(root)
                 found.append(main_text(root, set(template or ())))
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
-    slim = keyed.join(templates, "page", "left").select("page_id", "url", "html", "template")
+    # Pages meet their templates by a shuffle, so they travel compressed.
+    whole = keyed.select("page_id", "url", "page", "html")
+    packed = whole.mapInArrow(compress, StructType([*whole.schema[:3], StructField("html", BinaryType())]))
+    slim = packed.join(templates, "page", "left").select("page_id", "url", "html", "template")
     return slim.mapInArrow(texts, slim.select("page_id", "url").schema.add("text", "string"))
 
 
