@@ -50,8 +50,10 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, target: str, format: st
     The rows are first written to a folder whose name starts with ``_``, which
     Spark and most loaders pass over. Then the snapshots published before get such
     a name, and the new one loses it. So a failed write changes nothing, and no
-    reader ever finds two snapshots.
+    reader ever finds two snapshots. If a run stops between those renames,
+    :func:`restore_snapshot` finishes its work, as the next run does first.
     """
+    restore_snapshot(spark, target)
     version = new_version()
     fs, parent = _fs(spark, target)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -68,6 +70,28 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, target: str, format: st
     return f"{target.rstrip('/')}/{version}"
 
 
+def restore_snapshot(spark: SparkSession, target: str) -> str | None:
+    """Show plain readers of ``target`` a snapshot again if a run stopped just before that.
+
+    The old snapshots are hidden only once the new one is complete, so the latest
+    complete one among those hidden is the one to show. Returns its folder, or
+    None if there was nothing to do.
+    """
+    fs, parent = _fs(spark, target)
+    if not fs.exists(parent):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [s.getPath().getName() for s in fs.listStatus(parent)]
+    hidden = [n for n in names if n.startswith(("_next-", "_old-")) and fs.exists(path(parent, n + "/_SUCCESS"))]
+    if not hidden or any(n.startswith(PREFIX) for n in names):
+        return None
+    latest = max(hidden, key=lambda n: n.split("-", 1)[1])
+    version = PREFIX + latest.split("-", 1)[1]
+    if not fs.rename(path(parent, latest), path(parent, version)):
+        raise OSError(f"could not restore {latest} in {target}")
+    return f"{target.rstrip('/')}/{version}"
+
+
 def current_snapshot(spark: SparkSession, target: str) -> str | None:
     """Folder of the latest complete snapshot of ``target``, or None."""
     fs, p = _fs(spark, target)

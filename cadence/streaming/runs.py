@@ -25,7 +25,7 @@ from cadence import schemas
 from cadence.config import qualified, state_root, store_dir, table_path, use_utc
 from cadence.operators.ranking import rank_top, top_k_per_group
 from cadence.sources.keyed_table import KeyedTable
-from cadence.sources.snapshots import current_snapshot, write_snapshot
+from cadence.sources.snapshots import current_snapshot, publish_snapshot, write_snapshot
 from cadence.streaming import dedup, feeds
 
 FEED_TABLE = "scrobble_events"
@@ -101,7 +101,10 @@ def _complete(
     finish = finish or (lambda df: df)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(finish(batch), out, order=batch_id)
+        if target:  # others read it as a plain folder, so earlier results must not show
+            publish_snapshot(spark, finish(batch), out)
+        else:
+            write_snapshot(finish(batch), out, order=batch_id)
 
     query = (
         totals.writeStream.outputMode("complete")
