@@ -50,9 +50,13 @@ def assign_sessions(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     session_col: str = "session_id",
     micros_col: str | None = None,
+    stop_col: str | None = None,
 ) -> DataFrame:
     """Add ``session_id`` (1, 2, ... per user) to plays with a non-null time.
 
+    With ``stop_col`` the rows are stretches of listening that do not overlap, such
+    as sessions under a smaller gap, and the gap runs from one's end to the next's start.
+
     ``order_cols`` break ties between plays of the same instant; identical
     rows share a session whichever of them comes first. With ``micros_col``
     the play time is also kept as epoch microseconds under that name.
@@ -72,8 +76,11 @@ def assign_sessions(
         "_b", F.floor(F.col("_us") / F.lit(bucket_us))
     )
     p = p.where(F.col("_b").isNotNull())
+    end = "_us"
+    if stop_col:
+        p, end = p.withColumn("_end", F.unix_micros(stop_col)), "_end"
     w_bucket = Window.partitionBy(*keys, "_b").orderBy("_us", *order_cols)
-    prev = F.lag("_us").over(w_bucket)
+    prev = F.lag(end).over(w_bucket)
     p = p.withColumn(
         "_brk",
         F.when(prev.isNull(), F.lit(None).cast("int"))
@@ -84,7 +91,7 @@ def assign_sessions(
     w_user = Window.partitionBy(*keys).orderBy("_b")
     summary = p.groupBy(*keys, "_b").agg(
         F.min("_us").alias("_first"),
-        F.max("_us").alias("_last"),
+        F.max(end).alias("_last"),
         F.coalesce(F.sum("_brk"), F.lit(0)).alias("_inner"),
     )
     prev_last = F.lag("_last").over(w_user)
@@ -111,7 +118,7 @@ def assign_sessions(
     out = tagged.withColumn(session_col, session)
     if micros_col:
         out = out.withColumnRenamed("_us", micros_col)
-    return out.drop("_us", "_b", "_brk", "_head", "_offset", "_flag")
+    return out.drop("_us", "_end", "_b", "_brk", "_head", "_offset", "_flag")
 
 
 def sessionize(

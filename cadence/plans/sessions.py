@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.config import new_run_dir, output_root, store_dir, use_utc
 from cadence.operators import ingest as ing
+from cadence.operators.numbering import settled
 from cadence.operators.ranking import rank_top
 from cadence.operators.sessions import (
     DEFAULT_GAP_SECONDS,
@@ -260,19 +261,31 @@ GAPS_MINUTES = (5, 10, 20, 30, 60, 120, 720)
 def session_gap_comparison(
     spark: SparkSession, tables_dir: str, gaps_minutes: tuple[int, ...] = GAPS_MINUTES
 ) -> DataFrame:
-    """Number and size of the sessions that each gap gives, to choose the jobs' gap by."""
-    plays = valid_session_plays(spark, tables_dir).select("user_id", "ts", "track_id")
-
-    def under(gap: int) -> DataFrame:
-        sizes = assign_sessions(plays, gap * 60).groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("size"))
-        return sizes.groupBy(F.lit(gap).alias("gap_minutes")).agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.count_if(F.col("size") == 1).alias("one_play_sessions"),
-            F.max("size").alias("max_size"),
-            F.avg("size").alias("avg_size"),
-        )
+    """Number and size of the sessions that each gap gives, to choose the jobs' gap by.
 
-    return reduce(DataFrame.unionByName, map(under, gaps_minutes))
+    The log is read once, for the smallest gap. Sessions under a larger one are
+    these sessions joined up, so each gap only reads the much shorter list of the one before.
+    """
+    stretches = valid_session_plays(spark, tables_dir).select(
+        "user_id", "ts", F.col("ts").alias("stop"), "track_id", F.lit(1).cast("long").alias("size")
+    )
+    found = []
+    for gap in sorted(gaps_minutes):
+        # Only the plays themselves can tie; sessions of a listener start at different times.
+        order = ["track_id"] if not found else []
+        tagged = assign_sessions(stretches, gap * 60, order_cols=order, stop_col="stop")
+        stretches = settled(
+            tagged.groupBy("user_id", "session_id").agg(F.min("ts").alias("ts"), F.max("stop").alias("stop"), F.sum("size").alias("size"))
+        ).drop("session_id")
+        found.append(
+            stretches.groupBy(F.lit(gap).alias("gap_minutes")).agg(
+                F.count(F.lit(1)).alias("sessions"),
+                F.count_if(F.col("size") == 1).alias("one_play_sessions"),
+                F.max("size").alias("max_size"),
+                F.avg("size").alias("avg_size"),
+            )
+        )
+    return reduce(DataFrame.unionByName, found)
 
 
 SESSION_GAP_COMPARISON_SQL = "\nUNION ALL\n".join(
