@@ -287,9 +287,8 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     firsts = classes.select(F.col("id").alias("other"), F.col("first").alias("earlier"))
     late = ends.join(firsts, "other").groupBy("id").agg(F.min("earlier").alias("earlier"))
     repeated = classes.join(late, "id", "left").where("copies > 1 or earlier < first")
-    place = F.struct("doc_id", "doc", "at")
-    gone = _lines(documents).select("id", "doc", "at", place.alias("place")).join(repeated, "id")
-    gone = gone.where("place != first or earlier < first").select("doc", "at").distinct()
+    gone = _lines(documents).select("id", "doc_id", "doc", "at").join(repeated.select("id", "first", (F.col("earlier") < F.col("first")).alias("late")), "id")
+    gone = gone.where((F.struct("doc_id", "doc", "at") != F.col("first")) | F.col("late")).select("doc", "at").distinct()
     gone = gone.groupBy("doc").agg(F.collect_set("at").alias("gone"))
 
     whole = documents.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("doc"))
