@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cadence.plans import activity, graph, incremental, log_jobs, quality, session_times, sessions, store
+from cadence.plans import activity, graph, incremental, log_jobs, quality, session_times, sessions, store, track_ids
 from cadence.streaming import runs as streams
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -41,6 +41,7 @@ CASES = [
     ("last_session_before_event", session_times.last_session_before_event, session_times.LAST_SESSION_BEFORE_EVENT_SQL),
     ("session_percentiles", session_times.session_percentiles, session_times.SESSION_PERCENTILES_SQL),
     ("track_name_per_id", quality.track_name_per_id, quality.TRACK_NAME_PER_ID_SQL),
+    ("track_id_merge_job", track_ids.track_id_merge_job, track_ids.TRACK_ID_MERGE_JOB_SQL),
     ("missing_track_id_recovery", quality.missing_track_id_recovery, quality.MISSING_TRACK_ID_RECOVERY_SQL),
     ("session_store_dedup", store.session_store_dedup, store.SESSION_STORE_DEDUP_SQL),
     ("sessions_of_size", store.sessions_of_size, store.SESSIONS_OF_SIZE_SQL),
