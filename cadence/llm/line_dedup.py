@@ -33,6 +33,8 @@ FEWEST_WORDS = 8
 CHARACTERS, KEYS = 1 << 20, 1 << 21
 #: Lines of one segment that a task compares with each other; more are cut into blocks.
 BLOCK = 1000
+#: Lines of one segment that every other is compared with first.
+LEADERS = 16
 ODD = 0x9E3779B97F4A7C15
 WORD = re.compile(r"[^\x00-\x20]+")
 
@@ -184,21 +186,27 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
 
 
-def _distinct_keys(batches: Iterator[pa.RecordBatch], max_edits: int, min_chars: int) -> Iterator[tuple[np.ndarray, dict]]:
-    """The ids of a batch's distinct lines with their :func:`segment_keys`, a bounded number of characters at once."""
+def _distinct_keys(batches: Iterator[pa.RecordBatch], max_edits: int, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray, dict]]:
+    """A batch's distinct lines: ids, smallest orders and :func:`segment_keys`, a bounded number of characters at once."""
     for batch in batches:
-        ids, places = np.unique(batch.column("id").to_numpy(), return_index=True)
+        ids, order = batch.column("id").to_numpy(), batch.column("order").to_numpy()
+        places = np.lexsort((order, ids))
+        places = places[np.append(True, np.diff(ids[places]) != 0)[: len(places)]]
+        ids, order = ids[places], order[places]
         lines = batch.column("line").take(pa.array(places))
         for start, stop in chunks(pc.utf8_length(lines).to_pylist(), CHARACTERS):
-            yield ids[start:stop], segment_keys(lines[start:stop], max_edits, min_chars)
+            yield ids[start:stop], order[start:stop], segment_keys(lines[start:stop], max_edits, min_chars)
 
 
-def similar_pairs(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Pairs ``a, b`` of ids of ``lines`` (``id, line``) that share a segment and could be similar."""
+def shared_segments(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The segments that two or more of ``lines`` (``id, order, line``) have: ``key, id, filed, order, parity, most, size, nth``.
+
+    ``size`` counts the lines of a segment, and ``nth`` numbers them from 1 by ``order``.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         held, size = [np.zeros(0, np.uint64)], 0
-        for _, found in _distinct_keys(batches, max_edits, min_chars):
+        for _, _, found in _distinct_keys(batches, max_edits, min_chars):
             # A filed segment counts twice, so two of them or one with a lookup reach 3.
             held += [found["key"], found["key"][found["filed"]]]
             size += len(found["key"])
@@ -210,50 +218,45 @@ def similar_pairs(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     shared = lines.sparkSession.sparkContext.broadcast(often(lines, hashes, 3))
 
     def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, found in _distinct_keys(batches, max_edits, min_chars):
+        for ids, order, found in _distinct_keys(batches, max_edits, min_chars):
             some = among(shared.value, found["key"])
-            key, filed, parity, most = (found[c][some] for c in ("key", "filed", "parity", "most"))
-            columns = [key.view(np.int64), ids[found["line"][some]], filed, parity, most.astype(np.int32)]
-            yield pa.record_batch([pa.array(c) for c in columns], ["key", "id", "filed", "parity", "most"])
-
-    rows = lines.mapInArrow(shared_keys, "key long, id long, filed boolean, parity long, most int")
-    rows = rows.repartition("key").dropDuplicates(["key", "id", "filed"])
-    rows = rows.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("size > 1")
-    rows = settled(rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).drop("size"))
-
-    # Each pair of blocks of a common segment is a group of its own.
-    own, every = F.pmod("id", "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    filed = rows.where("filed").select("key", own.alias("i"), every.alias("j"), F.col("id").alias("a"), F.col("parity").alias("a_parity"), "most")
-    sought = rows.select("key", every.alias("i"), own.alias("j"), F.col("id").alias("b"), "parity")
-    near = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("parity"))) <= 2 * F.col("most")
-    pairs = filed.join(sought, ["key", "i", "j"]).where((F.col("a") != F.col("b")) & near)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
+            key, line, filed, parity, most = (found[c][some] for c in ("key", "line", "filed", "parity", "most"))
+            columns = [key.view(np.int64), ids[line], filed, order[line], parity, most.astype(np.int32)]
+            yield pa.record_batch([pa.array(c) for c in columns], ["key", "id", "filed", "order", "parity", "most"])
 
-def line_classes(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> tuple[DataFrame, DataFrame]:
-    """Distinct lines ``id, first, copies``, and the links ``a, b, edits, words`` between similar ones.
+    rows = lines.mapInArrow(shared_keys, "key long, id long, filed boolean, order long, parity long, most int").repartition("key")
+    rows = rows.groupBy("key", "id", "filed").agg(F.min("order").alias("order"), F.first("parity").alias("parity"), F.first("most").alias("most"))
+    segment = Window.partitionBy("key")
+    rows = rows.withColumn("size", F.count(F.lit(1)).over(segment)).where("size > 1")
+    return settled(rows.withColumn("nth", F.row_number().over(segment.orderBy("order", "id"))))
 
-    ``first`` is the line's first place by document id. Lines of at least
-    ``min_chars`` characters are linked if at most ``max_edits`` edits turn one
-    into the other (``edits``; null if more are needed), and lines of eight words or
-    more also if at most :func:`most_changed_words` differ (``words``).
-    """
-    lines = _lines(documents)
-    place = F.struct("doc_id", "doc", "at")
-    classes = settled(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
-    long = lines.where(F.length("line") >= min_chars).select("id", "line")
-    pairs = settled(similar_pairs(long, max_edits, min_chars))
 
+def possible_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines of one segment, ``a`` not after ``b``, that could be similar by their parities."""
+    # Each pair of blocks of a common segment is a group of its own.
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own, every = F.pmod("id", blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    rows = {side: frame.select("key", "id", "filed", "order", "parity", "most", own.alias("own"), every.alias("other")) for side, frame in (("x", earlier), ("y", later))}
+    x = rows["x"].withColumnsRenamed({"own": "i", "other": "j"}).withColumnsRenamed({c: f"x_{c}" for c in ("id", "filed", "order", "parity")}).drop("most")
+    y = rows["y"].withColumnsRenamed({"own": "j", "other": "i"})
+    near = F.bit_count(F.col("x_parity").bitwiseXOR(F.col("parity"))) <= 2 * F.col("most")
+    ordered = (F.col("x_order") <= F.col("order")) & (F.col("x_id") != F.col("id"))
+    pairs = x.join(y, ["key", "i", "j"]).where(ordered & near & (F.col("x_filed") | F.col("filed")))
+    return settled(pairs.select(F.col("x_id").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def similar(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Those of ``pairs`` that are similar, with the number of ``edits`` and of changed ``words``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     bits = bitmap(wanted.select(F.col("id").bitwiseAND((1 << HASH_BITS) - 1).alias("place")))
-    bits = documents.sparkSession.sparkContext.broadcast(bits)
+    bits = pairs.sparkSession.sparkContext.broadcast(bits)
+    lines = lines.select("id", "line")
 
     def perhaps_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(among(bits.value, batch.column("id").to_numpy().view(np.uint64))))
 
-    texts = long.mapInArrow(perhaps_wanted, long.schema).groupBy("id").agg(F.first("line").alias("line"))
-    texts = settled(texts)
+    texts = settled(lines.mapInArrow(perhaps_wanted, lines.schema).groupBy("id").agg(F.first("line").alias("line")))
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +272,55 @@ def line_classes(documents: DataFrame, max_edits: int = 2, min_chars: int = 30)
             yield pa.record_batch(columns, ["a", "b", "edits", "words"])
 
     links = both.mapInArrow(compare, "a long, b long, edits int, words int").where("edits is not null or words is not null")
-    return classes, settled(links)
+    return settled(links)
+
+
+def _long_lines(lines: DataFrame, min_chars: int) -> DataFrame:
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    return lines.where(F.length("line") >= min_chars).select("id", order.alias("order"), "line")
+
+
+def line_classes(documents: DataFrame) -> DataFrame:
+    """Distinct lines: ``id``, the ``first`` place by document id, and the number of ``copies``."""
+    place = F.struct("doc_id", "doc", "at")
+    return settled(_lines(documents).groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
+
+
+def line_links(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+    """All pairs of similar lines: their ids ``a, b``, and ``edits`` and ``words``.
+
+    Lines of at least ``min_chars`` characters are similar if at most
+    ``max_edits`` edits turn one into the other (``edits``; null if more are
+    needed), and lines of eight words or more also if at most
+    :func:`most_changed_words` differ (``words``).
+    """
+    lines = _long_lines(_lines(documents), min_chars)
+    rows = shared_segments(lines, max_edits, min_chars)
+    links = similar(possible_pairs(rows, rows), lines, max_edits)
+    # Lines of one document are paired in both directions.
+    return links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct()
+
+
+def late_lines(documents: DataFrame, classes: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The ``id`` of every line that a similar one comes before.
+
+    One earlier line is enough. So each line is first compared with the first few
+    lines of its segments, which settles most lines of a large group of near
+    copies, and only the others with all that come before them.
+    """
+    lines = _long_lines(_lines(documents), min_chars)
+    rows = shared_segments(lines, max_edits, min_chars)
+    first = classes.select("id", "first")
+
+    def late(pairs: DataFrame) -> DataFrame:
+        links = similar(pairs, lines, max_edits).select("a", "b")
+        placed = links.join(first.toDF("a", "a_first"), "a").join(first.toDF("b", "b_first"), "b")
+        return placed.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+
+    found = settled(late(possible_pairs(rows.where(F.col("nth") <= LEADERS), rows)))
+    crowded = rows.where(F.col("size") > LEADERS)
+    rest = possible_pairs(crowded, crowded.where(F.col("nth") > LEADERS).join(found, "id", "left_anti"))
+    return found.union(late(rest)).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -278,16 +329,14 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     Adds ``lines`` and ``removed``, the numbers of lines that were not blank and
     of those taken out, in the struct ``found``; the row itself is the struct
     ``row``, with the remaining lines in its ``text``. A line goes if it is not
-    the first of its copies, or if a similar one (see :func:`line_classes`) comes first.
+    the first of its copies, or if a similar one (see :func:`line_links`) comes first.
     Documents are ordered by id, nulls first. Blank lines stay, and so does a
     null text. Rows that repeat both id and text keep the same lines.
     """
-    classes, links = line_classes(documents, max_edits, min_chars)
-    ends = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
-    firsts = classes.select(F.col("id").alias("other"), F.col("first").alias("earlier"))
-    late = ends.join(firsts, "other").groupBy("id").agg(F.min("earlier").alias("earlier"))
-    repeated = classes.join(late, "id", "left").where("copies > 1 or earlier < first")
-    gone = _lines(documents).select("id", "doc_id", "doc", "at").join(repeated.select("id", "first", (F.col("earlier") < F.col("first")).alias("late")), "id")
+    classes = line_classes(documents)
+    late = late_lines(documents, classes, max_edits, min_chars).withColumn("late", F.lit(True))
+    repeated = classes.join(late, "id", "left").where("copies > 1 or late").select("id", "first", "late")
+    gone = _lines(documents).select("id", "doc_id", "doc", "at").join(repeated, "id")
     gone = gone.where((F.struct("doc_id", "doc", "at") != F.col("first")) | F.col("late")).select("doc", "at").distinct()
     gone = gone.groupBy("doc").agg(F.collect_set("at").alias("gone"))
 

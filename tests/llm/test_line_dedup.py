@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cadence.llm import line_dedup
-from cadence.llm.line_dedup import character_parity, drop_repeated_lines, edits_within, line_classes
+from cadence.llm.line_dedup import character_parity, drop_repeated_lines, edits_within, line_links
 from tests.llm.rows import documents, words
 
 
@@ -54,9 +54,9 @@ def test_links_match_brute_force(spark):
                 chars[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
             lines.append("".join(chars))
     lines = sorted({x for x in lines if len(x) >= 10 and x.strip()})
-    _, links = line_classes(documents(spark, list(enumerate(lines))), 2, 10)
+    links = line_links(documents(spark, list(enumerate(lines))), 2, 10)
     ids = {r.id: r.line for r in spark.createDataFrame([(x,) for x in lines], "line string").select("line", F.xxhash64("line").alias("id")).collect()}
-    got = {(*sorted((ids[r.a], ids[r.b])), r.edits) for r in links.collect()}
+    got = {(*sorted((ids[r.a], ids[r.b])), r.edits) for r in links.where("edits is not null").collect()}
     assert got == {(*p, distance(*p)) for p in itertools.combinations(lines, 2) if distance(*p) <= 2}
 
 
@@ -82,7 +82,7 @@ def test_lines_with_changed_words_match_brute_force(spark):
                 changed[at : at + rng.randint(0, 1)] = rng.choice([[], [words(rng, 1)]])
                 lines.add("  ".join(changed))
     lines = sorted(x for x in lines if len(x) >= 10)
-    _, links = line_classes(documents(spark, list(enumerate(lines))), 2, 10)
+    links = line_links(documents(spark, list(enumerate(lines))), 2, 10)
     ids = {r.id: r.line for r in spark.createDataFrame([(x,) for x in lines], "line string").select("line", F.xxhash64("line").alias("id")).collect()}
     got = {tuple(sorted((ids[r.a], ids[r.b]))): r.words for r in links.where("words is not null").collect()}
     want = {}
@@ -101,5 +101,31 @@ def test_common_segment_is_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 7)
     start = "one two three four five six seven eight nine ten "
     rows = [(i, start + f"{i} {i} {i % 2} end") for i in range(60)]
-    _, links = line_classes(documents(spark, rows))
+    links = line_links(documents(spark, rows))
     assert links.where("words is not null").count() == 2 * 30 * 29 // 2
+
+
+def test_lines_go_if_any_similar_one_comes_first(spark, monkeypatch):
+    """Near copies whose first line may be too far from later ones, so a few leaders do not settle all."""
+    monkeypatch.setattr(line_dedup, "LEADERS", 2)
+    monkeypatch.setattr(line_dedup, "BLOCK", 9)
+    rng, rows = random.Random(9), []
+    for group in range(4):
+        line = words(rng, 12).split()
+        for _ in range(25):
+            line = list(line)
+            line[rng.randrange(3, 12)] = words(rng, 1)
+            rows.append((len(rows) if group else rng.choice([None, 500, 501]), " ".join(line)))
+    order = list(range(len(rows)))
+    rng.shuffle(order)
+    rows = [(doc_id if doc_id is None or doc_id >= 500 else order[doc_id], text) for doc_id, text in rows]
+    table = documents(spark, rows)
+    got = {(r.doc_id, r.text) for r in drop_repeated_lines(table).where("found.removed = 0").select("row.doc_id", "row.text").collect()}
+    key = {r.text: r.doc for r in table.select("text", line_dedup.row_key("doc_id", "text").alias("doc")).collect()}
+    placed = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, key[r[1]]))
+    want = set()
+    for i, (doc_id, text) in enumerate(placed):
+        x = text.split()
+        if not any(sum(p != q for p, q in zip(x, other.split())) <= 2 for _, other in placed[:i]):
+            want.add((doc_id, text))
+    assert got == want and len(want) < 60
