@@ -26,13 +26,15 @@ def often(frame: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterato
     array for every range of hashes, and each range is summed up by itself. There are
     as many ranges as shuffle partitions, or up to twice that.
     """
+    # Times count no further than needed.
+    times_type = np.min_scalar_type(least)
     range_bits = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
         for found, times in hashes(batches):
             edges = [*np.searchsorted(found, first).tolist(), len(found)]
-            keys, times = found.astype(np.uint32), np.minimum(times, least).astype(np.uint16 if least < 1 << 16 else np.uint32)
+            keys, times = found.astype(np.uint32), np.minimum(times, least).astype(times_type)
             rows = [(i, keys[a:b].tobytes(), times[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
@@ -40,7 +42,7 @@ def often(frame: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def summed(part: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint32)
-        times = np.frombuffer(b"".join(part["times"].to_pylist()), np.uint16 if least < 1 << 16 else np.uint32)
+        times = np.frombuffer(b"".join(part["times"].to_pylist()), times_type)
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.common import chunks, read, row_key, settled
+from cadence.llm.common import chunks, read, row_key, settled, stored
 from cadence.llm.hash_bits import HASH_BITS, among, bitmap, often
 
 #: Lines of fewer words are compared by characters.
@@ -228,7 +228,7 @@ def shared_segments(lines: DataFrame, max_edits: int, min_chars: int) -> DataFra
     rows = rows.groupBy("key", "id", "filed").agg(F.min("order").alias("order"), F.first("parity").alias("parity"), F.first("most").alias("most"))
     segment = Window.partitionBy("key")
     rows = rows.withColumn("size", F.count(F.lit(1)).over(segment)).where("size > 1")
-    return settled(rows.withColumn("nth", F.row_number().over(segment.orderBy("order", "id"))))
+    return stored(rows.withColumn("nth", F.row_number().over(segment.orderBy("order", "id"))), "line-segments")
 
 
 def possible_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -256,7 +256,8 @@ def similar(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(among(bits.value, batch.column("id").to_numpy().view(np.uint64))))
 
-    texts = settled(lines.mapInArrow(perhaps_wanted, lines.schema).groupBy("id").agg(F.first("line").alias("line")))
+    texts = lines.mapInArrow(perhaps_wanted, lines.schema).groupBy("id").agg(F.first("line").alias("line"))
+    texts = stored(texts, "similar-lines")
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +284,7 @@ def _long_lines(lines: DataFrame, min_chars: int) -> DataFrame:
 def line_classes(documents: DataFrame) -> DataFrame:
     """Distinct lines: ``id``, the ``first`` place by document id, and the number of ``copies``."""
     place = F.struct("doc_id", "doc", "at")
-    return settled(_lines(documents).groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
+    return stored(_lines(documents).groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "lines")
 
 
 def line_links(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
