@@ -197,6 +197,16 @@ def fit(counts: DataFrame, pieces: dict[bytes, float], rounds: int = 2) -> Latti
     return model
 
 
+def _least_common(counts: DataFrame) -> int:
+    """The smallest count that at most :data:`COMMON` words reach, found without ranking the words."""
+    least, words = 1, 0
+    for n, times in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        least, words = n, words + times
+        if words > COMMON:
+            return n + 1
+    return least
+
+
 def score_texts(documents: DataFrame, training: DataFrame, pieces: dict[bytes, float]) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``documents``.
 
@@ -215,7 +225,7 @@ def score_texts(documents: DataFrame, training: DataFrame, pieces: dict[bytes, f
     mass = total + texts + 2
     open_share, end_share = (discount * distinct + 1) / mass, (texts + 1) / mass
     model = fit(counts, pieces)
-    common = counts.orderBy(F.desc("n")).limit(COMMON).toArrow()
+    common = counts.where(F.col("n") >= _least_common(counts)).toArrow()
     common = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
     shared = documents.sparkSession.sparkContext.broadcast((model, common))
 
