@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import checkpoint_root, use_utc
 from cadence.operators import ingest as ing
+from cadence.operators.numbering import numbered
 from cadence.operators.ranking import top_k_per_group
 from cadence.operators.sessions import sessionize
 from cadence.plans.quality import normalized_genres
@@ -109,15 +110,8 @@ def play_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Distinct values of ``col`` numbered 0, 1, ... (ALS needs integer ids).
-
-    ``zipWithIndex`` numbers each partition in place after counting the
-    partitions' sizes, so no task sees more than its own share of values.
-    The values are sorted first, which makes the numbering reproducible.
-    """
-    values = df.select(col).distinct().orderBy(col)
-    pairs = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return df.sparkSession.createDataFrame(pairs, f"{col} string, {out} int")
+    """Distinct values of ``col`` numbered 0, 1, ... in their order (ALS needs integer ids)."""
+    return numbered(df.select(col).distinct(), out, col).withColumn(out, F.col(out).cast("int"))
 
 
 def recommend_unplayed(
