@@ -268,7 +268,7 @@ def similar(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
                 x, y = WORD.findall(x), WORD.findall(y)
                 least = min(len(x), len(y))
                 changed = changed_words(x, y) if least >= FEWEST_WORDS else None
-                words.append(changed if changed is not None and changed <= most_changed_words(least) else None)
+                words.append(changed if changed is not None and changed <= min(most_changed_words(least), least // 8) else None)
             columns = [batch.column("a"), batch.column("b"), pa.array(edits, pa.int32()), pa.array(words, pa.int32())]
             yield pa.record_batch(columns, ["a", "b", "edits", "words"])
 
@@ -293,7 +293,7 @@ def line_links(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) ->
     Lines of at least ``min_chars`` characters are similar if at most
     ``max_edits`` edits turn one into the other (``edits``; null if more are
     needed), and lines of eight words or more also if at most
-    :func:`most_changed_words` differ (``words``).
+    :func:`most_changed_words` and an eighth of them differ (``words``).
     """
     lines = _long_lines(_lines(documents), min_chars)
     rows = shared_segments(lines, max_edits, min_chars)

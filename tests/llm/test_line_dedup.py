@@ -74,7 +74,7 @@ def test_lines_with_changed_words_match_brute_force(spark):
     for size in (8, 9, 10, 25, 60, 130):
         for _ in range(3):
             line = words(rng, size).split()
-            for _ in range(8):
+            for _ in range(12):
                 changed = list(line)
                 for _ in range(rng.randint(0, 2 + size // 15)):
                     changed[rng.randrange(len(changed))] = words(rng, 1)
@@ -92,14 +92,14 @@ def test_lines_with_changed_words_match_brute_force(spark):
             continue
         gaps = [y] if len(x) == len(y) else [y[:i] + y[i + 1 :] for i in range(len(y))]
         apart = min(sum(p != q for p, q in zip(x, g)) for g in gaps) + len(y) - len(x)
-        if apart <= 2 + len(x) // 20:
+        if apart <= min(2 + len(x) // 20, len(x) // 8):
             want[a, b] = apart
     assert len(want) > 100 and got == want
 
 
 def test_common_segment_is_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 7)
-    start = "one two three four five six seven eight nine ten "
+    start = "one two three four five six seven eight nine ten eleven twelve "
     rows = [(i, start + f"{i} {i} {i % 2} end") for i in range(60)]
     links = line_links(documents(spark, rows))
     assert links.where("words is not null").count() == 2 * 30 * 29 // 2
@@ -111,10 +111,10 @@ def test_lines_go_if_any_similar_one_comes_first(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 9)
     rng, rows = random.Random(9), []
     for group in range(4):
-        line = words(rng, 12).split()
+        line = words(rng, 16).split()
         for _ in range(25):
             line = list(line)
-            line[rng.randrange(3, 12)] = words(rng, 1)
+            line[rng.randrange(7, 16)] = words(rng, 1)
             rows.append((len(rows) if group else rng.choice([None, 500, 501]), " ".join(line)))
     order = list(range(len(rows)))
     rng.shuffle(order)
