@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.config import checkpoint_root, use_utc
+from cadence.config import use_utc
 from cadence.operators import graph as g
 from cadence.operators import ingest as ing
-from cadence.operators.ranking import rank_top, top_k_per_group
+from cadence.operators.listening import distinct_user_tracks
+from cadence.operators.numbering import settled
+from cadence.operators.ranking import rank_top
 from cadence.operators.sessions import sessionize
+from cadence.operators.similar_sets import similar_sets
 from cadence.plans.log_sql import LISTENING_PLAYS_CTE, SESSIONS_CTE
 from cadence.sources import tables
 
@@ -90,35 +93,13 @@ def artist_communities(spark: SparkSession, tables_dir: str, min_links: int = 3)
     )
 
 
-def similar_tracks(spark: SparkSession, tables_dir: str, n: int = 10, min_common: int = 2):
-    """For each track, the ``n`` tracks with the most similar listener sets (cosine).
-
-    Only tracks with at least ``min_common`` listeners can have a candidate,
-    and only listeners with two such tracks form a pair, so the rest is
-    dropped before the pairs are counted (exact).
-    """
+def similar_tracks(spark: SparkSession, tables_dir: str, n: int = 10, min_common: int = 2) -> DataFrame:
+    """For each track, the ``n`` tracks with the most similar listener sets (cosine)."""
     use_utc(spark)
-    p = ing.listening_plays(tables.play_lines(spark, tables_dir))
-    checkpoint_root(spark)
-    pairs = p.select("user_id", "track_id").distinct().checkpoint()  # read several times below
-    reach = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("_l"))
-    pairs = pairs.join(reach.where(F.col("_l") >= min_common).select("track_id"), "track_id", "left_semi")
-    # A listener left with one track forms no pair; dropping them is exact.
-    breadth = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_t"))
-    pairs = pairs.join(breadth.where(F.col("_t") >= 2).select("user_id"), "user_id", "left_semi")
-    common = g.pair_counts(pairs, ["user_id"], "track_id", "a", "b").where(F.col("n") >= min_common)
-    both = common.select("a", "b", "n").union(common.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
-    la = reach.select(F.col("track_id").alias("a"), F.col("_l").alias("_la"))
-    lb = reach.select(F.col("track_id").alias("b"), F.col("_l").alias("_lb"))
-    scored = both.join(la, "a").join(lb, "b").select(
-        F.col("a").alias("track_id"),
-        F.col("b").alias("similar_track"),
-        F.col("n").alias("common"),
-        (F.col("n") / F.sqrt(F.col("_la") * F.col("_lb"))).alias("similarity"),
-    )
-    order = [F.col("similarity").desc(), F.col("common").desc(), F.col("similar_track")]
-    ranked = top_k_per_group(scored, ["track_id"], order, n, salt_cols=["similar_track"])
-    return ranked.select("track_id", "rank", "similar_track", "common", "similarity")
+    plays = ing.listening_plays(tables.play_lines(spark, tables_dir))
+    pairs = settled(distinct_user_tracks(plays))
+    similar = similar_sets(pairs.toDF("member", "name"), n, min_common)
+    return similar.withColumnsRenamed({"name": "track_id", "other": "similar_track"})
 
 
 SIMILAR_TRACKS_SQL = (
