@@ -37,11 +37,18 @@ def packed(rows: DataFrame) -> DataFrame:
 
 
 def compare_blocks(
-    left: DataFrame, right: DataFrame, blocks: int, compare: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    blocks: int,
+    compare: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+    *,
+    once: bool = False,
 ) -> DataFrame:
     """What ``compare`` yields for every block of ``left`` with every block of ``right``.
 
-    Both come from :func:`packed` and have blocks from 0 to ``blocks - 1``.
+    Both come from :func:`packed` and have blocks from 0 to ``blocks - 1``. With
+    ``once``, two different blocks meet in one order only, the smaller number first.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,9 +56,9 @@ def compare_blocks(
             for a, b in zip(batch.column("a"), batch.column("b")):
                 yield from compare(*(pa.ipc.open_stream(x.as_buffer()).read_all() for x in (a, b)))
 
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    a = left.select(F.col("block").alias("i"), every.alias("j"), F.col("data").alias("a"))
-    b = right.select(every.alias("i"), F.col("block").alias("j"), F.col("data").alias("b"))
+    first, last = F.lit(0), F.lit(blocks - 1)
+    a = left.select(F.col("block").alias("i"), F.explode(F.sequence(F.col("block") if once else first, last)).alias("j"), F.col("data").alias("a"))
+    b = right.select(F.explode(F.sequence(first, F.col("block") if once else last)).alias("i"), F.col("block").alias("j"), F.col("data").alias("b"))
     # A fixed number of partitions: blocks are small for the work they make, so adaptive execution would merge them.
     a, b = (side.repartition(blocks * blocks, "i", "j") for side in (a, b))
     return a.hint("merge").join(b, ["i", "j"]).select("a", "b").mapInArrow(pairs, schema)

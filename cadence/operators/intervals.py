@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.blocks import block_count, compare_blocks, packed
 from cadence.operators.numbering import settled
 
 #: Slots sent to every executor at most (a few bytes each); more of them are joined by shuffle.
 BROADCAST_SLOTS = 1_000_000
+#: Overlaps that a task holds at a time, apart from those of a single owner.
+OVERLAPS_HELD = 1_000_000
 
 
-def overlapping_pairs(intervals: DataFrame, slot: int, chunk: int = 1000) -> DataFrame:
+def overlapping_pairs(intervals: DataFrame, slot: int, chunk: int = 1000, *, totals: bool = False) -> DataFrame:
     """``a, b, start, stop``: for intervals of two owners that share a moment, the owners and what they share.
 
     ``intervals`` has ``who, start, stop``, with both ends included; ``a < b``.
@@ -20,7 +27,15 @@ def overlapping_pairs(intervals: DataFrame, slot: int, chunk: int = 1000) -> Dat
     where it starts, and every pair is found once. Slots with more than ``chunk``
     intervals are cut into parts, and each pair of parts is a group of its own, so a
     busy time is spread over many tasks. A slot should be about as long as an interval.
+
+    With ``totals``, there is one row ``a, b, overlaps, shared, first`` for each two
+    owners instead: how many overlaps they have, their summed length and the first
+    moment of all. As most owners meet sooner or later, these are found by comparing
+    blocks of owners, not slots: a task sees all that two owners share, so overlaps
+    are summed where they are found and never shuffled.
     """
+    if totals:
+        return _overlap_totals(intervals)
     at = {c: F.floor(F.col(c) / F.lit(slot)).cast("long") for c in ("start", "stop")}
     spans = intervals.select("who", "start", "stop", F.explode(F.sequence(at["start"], at["stop"])).alias("slot"))
     parts = settled(spans.groupBy("slot").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("parts")))
@@ -37,6 +52,64 @@ def overlapping_pairs(intervals: DataFrame, slot: int, chunk: int = 1000) -> Dat
     )
 
 
+def _overlap_totals(intervals: DataFrame, blocks: int | None = None) -> DataFrame:
+    rows = settled(intervals.select("who", "start", "stop").dropna())
+    blocks = blocks or block_count(rows.count())
+    owners = packed(rows.withColumn("block", F.pmod(F.xxhash64("who"), F.lit(blocks)).cast("int")))
+    schema = "a string, b string, overlaps long, shared long, first long"
+    return compare_blocks(owners, owners, blocks, _shared_by_owners, schema, once=True)
+
+
+def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each ``first`` up to its ``end``, and which range each is of."""
+    sizes = end - first
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(which)) + (first - np.cumsum(sizes) + sizes)[which], which
+
+
+def _shared_by_owners(left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
+    """What each owner of ``left`` shares with each of ``right``; these are the same owners or all different."""
+    coded = [side["who"].combine_chunks().dictionary_encode() for side in (left, right)]
+    names = sorted({name for who in coded for name in who.dictionary.to_pylist()})
+    number = {name: i for i, name in enumerate(names)}
+    (who, start, stop), (other, begin, end) = (
+        (np.array([number[x] for x in codes.dictionary.to_pylist()])[codes.indices.to_numpy()], side["start"].to_numpy(), side["stop"].to_numpy())
+        for codes, side in zip(coded, (left, right))
+    )
+    order = np.lexsort((start, who))
+    who, start, stop = who[order], start[order], stop[order]
+    order = np.argsort(begin)
+    other, begin, end = other[order], begin[order], end[order]
+    # Overlaps before each interval, then before its owner, tell where to cut between owners.
+    found = np.searchsorted(begin, stop, "right") - np.searchsorted(np.sort(end), start)
+    before = (np.cumsum(found) - found)[np.searchsorted(who, who)]
+    cuts = np.flatnonzero(np.diff(before // OVERLAPS_HELD)) + 1
+    same = coded[0].dictionary[0] == coded[1].dictionary[0]
+    names = pa.array(names, pa.string())
+    for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(who)]):
+        own, since, until = who[low:high], start[low:high], stop[low:high]
+        # The later one of two starts within the other.
+        theirs, ours = _ranges(np.searchsorted(begin, since), np.searchsorted(begin, until, "right"))
+        order = np.argsort(since)
+        places, hosts = _ranges(*(np.searchsorted(since[order], x, "right") for x in (begin, end)))
+        ours, theirs = np.concatenate([ours, order[places]]), np.concatenate([theirs, hosts])
+        a, b = own[ours], other[theirs]
+        if same:
+            ours, theirs = ours[a < b], theirs[a < b]
+            a, b = own[ours], other[theirs]
+        pair = np.minimum(a, b) * len(names) + np.maximum(a, b)
+        if not len(pair):
+            continue
+        order = np.argsort(pair, kind="stable")
+        pair, ours, theirs = pair[order], ours[order], theirs[order]
+        edges = np.flatnonzero(np.diff(pair, prepend=-1))
+        first = np.maximum(since[ours], begin[theirs])
+        shared = np.minimum(until[ours], end[theirs]) - first
+        a, b = (names.take(pa.array(x)) for x in np.divmod(pair[edges], len(names)))
+        numbers = np.diff(edges, append=len(pair)), np.add.reduceat(shared, edges), np.minimum.reduceat(first, edges)
+        yield pa.record_batch([a, b, *map(pa.array, numbers)], ["a", "b", "overlaps", "shared", "first"])
+
+
 def last_before(events: DataFrame, marks: DataFrame, bucket: int) -> DataFrame:
     """``events`` with ``mark``: the owner's latest mark strictly before each event, however long ago.
 

@@ -24,11 +24,13 @@ def listeners_active_together(spark: SparkSession, tables_dir: str) -> DataFrame
     sessions = all_sessions(spark, tables_dir).select(
         F.col("user_id").alias("who"), F.unix_seconds("start_ts").alias("start"), F.unix_seconds("stop_ts").alias("stop")
     )
-    shared = overlapping_pairs(sessions, SLOT_SECONDS)
-    return shared.groupBy(F.col("a").alias("user_a"), F.col("b").alias("user_b")).agg(
-        F.count(F.lit(1)).alias("overlaps"),
-        F.sum(F.col("stop") - F.col("start")).alias("shared_seconds"),
-        F.timestamp_seconds(F.min("start")).alias("first_shared"),
+    shared = overlapping_pairs(sessions, SLOT_SECONDS, totals=True)
+    return shared.select(
+        F.col("a").alias("user_a"),
+        F.col("b").alias("user_b"),
+        "overlaps",
+        F.col("shared").alias("shared_seconds"),
+        F.timestamp_seconds("first").alias("first_shared"),
     )
 
 
