@@ -8,12 +8,13 @@ sums the counts of all shorter phrases, down to the number of words.
 Only phrases with enough occurrences matter, and no part of such a phrase is
 rarer. So a first pass counts runs of up to three words by hash, and windows end
 before a run that cannot reach the threshold. Hashes that clash only keep more.
+A task adds up equal windows over all its texts before it hands them on.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ RUN = 3
 HELD, NUMBERED = 1 << 21, 1 << 19
 #: Bytes of a text split at a time.
 PART = 1 << 22
+#: Distinct windows a task keeps to add up before it hands them on.
+KEPT = 1 << 20
 
 
 class Vocabulary(dict):
@@ -115,6 +118,28 @@ def _frequent(texts: DataFrame, least: int) -> np.ndarray:
     return often(texts, runs, least)
 
 
+def _added_up(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """The tables of ``lang, w1 .. w5, times`` with equal windows put together, as far as ``KEPT`` of them allow."""
+    kept, rows = [], 0
+
+    def together() -> pa.Table:
+        keys = ["lang", *WORDS]
+        return pa.concat_tables(kept).group_by(keys).aggregate([("times", "sum")]).rename_columns([*keys, "times"])
+
+    for table in tables:
+        kept.append(table)
+        rows += len(table)
+        if rows > KEPT:
+            kept = [together()]
+            rows = len(kept[0])
+            # Adding up again soon would cost more than it saves.
+            if rows > KEPT // 2:
+                yield kept[0]
+                kept, rows = [], 0
+    if kept:
+        yield together()
+
+
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """``lang, w1 .. w5, times``: how often each padded window starts, for ``texts`` of ``lang, text``.
 
@@ -123,7 +148,7 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, least))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         known: dict = {}
         for texts, words in _numbered_words(batches):
             names = pa.array(list(words), pa.binary()).cast(pa.string())
@@ -145,12 +170,18 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
                 for w in WORDS:
                     place = found[w].combine_chunks().to_numpy()
                     columns.append(names.take(pa.array(place, mask=place == 0)))
-                columns = [pa.array([lang] * len(found)), *columns, found["count_all"].combine_chunks()]
-                yield from pa.table(columns, ["lang", *WORDS, "times"]).to_batches(max_chunksize=1 << 16)
+                columns = [pa.array([lang] * len(found), pa.string()), *columns, found["count_all"].combine_chunks()]
+                yield pa.table(columns, ["lang", *WORDS, "times"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _added_up(counted(batches)):
+            yield from table.to_batches(max_chunksize=1 << 16)
 
     strings = ", ".join(f"{w} string" for w in WORDS)
-    counted = texts.mapInArrow(windows, f"lang string, {strings}, times long")
-    return counted.groupBy("lang", *WORDS).agg(F.sum("times").alias("times"))
+    # Each task hands on most of the frequent windows, so more tasks than cores would only repeat them.
+    few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    found = few.mapInArrow(windows, f"lang string, {strings}, times long")
+    return found.groupBy("lang", *WORDS).agg(F.sum("times").alias("times"))
 
 
 def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from cadence.llm import collocations
 from tests.llm.rows import documents
 
@@ -63,6 +65,25 @@ def test_matches_plain_counts(spark, monkeypatch):
     assert words == [w for t in ("a b. c" * 99, "", None, "x" * 500) for part in collocations._words(t) for w in part]
 
 
+def test_tasks_hand_on_equal_windows_once(monkeypatch):
+    names = ["lang", *collocations.WORDS, "times"]
+    windows = [("en", "a", "b", None, None, None), ("en", "a", None, None, None, None), ("de", "a", "b", None, None, None)]
+    tables = [pa.table([pa.array(c) for c in zip(*((*w, i) for w in windows))], names) for i in range(50)]
+    tables = [t.cast(pa.schema([(n, pa.string()) for n in names[:-1]] + [("times", pa.int64())])) for t in tables]
+
+    def handed_on():
+        return [tuple(r.values()) for t in collocations._added_up(tables) for r in t.select(names).to_pylist()]
+
+    once = {(*w, sum(range(50))) for w in windows}
+    assert len(handed_on()) == 3 and set(handed_on()) == once
+    # Few windows kept at a time: they come in parts, and none is lost.
+    monkeypatch.setattr(collocations, "KEPT", 5)
+    total = Counter()
+    for *window, times in handed_on():
+        total[tuple(window)] += times
+    assert {(*w, n) for w, n in total.items()} == once
+
+
 def test_counts_that_pass_64_bits(spark, monkeypatch):
     big = 10**13
     windows = [("en", "a", "b", None, None, None, big), ("en", "a", None, None, None, None, big), ("en", "b", None, None, None, None, big)]
