top_co_session_pairs: shuffle each session's tracks once per round

Symptom: the query shuffled several times more than it read, and most of that was the same rows again.
Evidence: each round of the search joined all session tracks with the frequent ones by shuffle, and eight stages each repeated that join; pairs then took two more copies of every row. Over 2 million log lines: 514 MB shuffle written, 1,596 MB read, 0.44 GB disk.
Fix: the tracks a round keeps are worked out once and shuffled by session once, for both sides of the pair join. Only sessions of over 1,000 tracks are dealt out again in parts. Spark now knows how long the list of frequent tracks is, so it shuffles for that join only if the list exceeds its broadcast limit.
Effect: at 1 GB of input CPU 1458 -> 1191 s, shuffle 4.66 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.87 GB, longest task 27 -> 45 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 7342 -> 3496 s, shuffle 40.83 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.96 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 872 -> 573 MB; with hot keys, at 1 GB of input CPU 1402 -> 1024 s, shuffle 4.66 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.87 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -10,7 +10,7 @@ cached between rounds, and its lineage is cut with a reliable
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.config import checkpoint_root
@@ -175,21 +175,28 @@ def _link_state(links: DataFrame) -> tuple:
 def group_pairs(items: DataFrame, group_cols: list[str], item: str, left: str, right: str, chunk: int = 1000) -> DataFrame:
     """``left, right``: every unordered pair of different items (``left < right``), once per group holding both.
 
-    A group of more than ``chunk`` items is cut into parts of about that size by
-    the items' hash, and each pair of parts is a join key of its own. So the pairs
-    of a very large group are made by many tasks, of about ``chunk ** 2`` a key.
+    The items are shuffled by group once, and both sides of the join read that. Only
+    a group of more than ``chunk`` items is dealt out again: it is cut into parts of about
+    that size by the items' hash, and each pair of parts is a join key of its own. So
+    the pairs of a very large group are made by many tasks, of about ``chunk ** 2`` a key.
     """
-    spark = items.sparkSession
-    large = items.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("_parts")).where("_parts > 1")
-    cut = items.join(large, group_cols, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    # A fixed number of partitions: the input is small for the pairs it makes, so adaptive execution would merge them.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.count(F.lit(1)).over(Window.partitionBy(*group_cols))
+    sized = items.select(*group_cols, item).repartition(tasks, *group_cols).withColumn("_size", size)
+    small = sized.where((F.col("_size") > 1) & (F.col("_size") <= chunk))
+    a, b = (small.select(*group_cols, F.col(item).alias(name)) for name in (left, right))
+    pairs = a.join(b, group_cols)
+
+    large = sized.where(F.col("_size") > chunk).withColumn("_parts", F.ceil(F.col("_size") / chunk).cast("int"))
     own = F.pmod(F.xxhash64(item), "_parts").cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    a = cut.select(*group_cols, F.col(item).alias(left), own.alias("_i"), every.alias("_j"))
-    b = cut.select(*group_cols, F.col(item).alias(right), every.alias("_i"), own.alias("_j"))
-    # A fixed number of partitions: the input is small for the pairs it makes, so adaptive execution would merge them.
-    keys, tasks = [*group_cols, "_i", "_j"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    a = large.select(*group_cols, F.col(item).alias(left), own.alias("_i"), every.alias("_j"))
+    b = large.select(*group_cols, F.col(item).alias(right), every.alias("_i"), own.alias("_j"))
+    keys = [*group_cols, "_i", "_j"]
     a, b = a.repartition(tasks, *keys), b.repartition(tasks, *keys)
-    return a.join(b, keys).where(F.col(left) < F.col(right)).select(left, right)
+    pairs = pairs.select(left, right).union(a.join(b, keys).select(left, right))
+    return pairs.where(F.col(left) < F.col(right))
 
 
 def pair_counts(items: DataFrame, group_cols: list[str], item: str, left: str, right: str) -> DataFrame:
@@ -214,10 +221,11 @@ def top_pairs(items: DataFrame, group_cols: list[str], item: str, n: int) -> Dat
     ranked = freq.orderBy(F.col("_f").desc()).limit(max(2, int((2 * n) ** 0.5) + 2)).collect()
     t = int(ranked[-1]["_f"]) if ranked else 1
     while True:
-        kept = items.join(freq.where(F.col("_f") >= t).select(item), item, "left_semi")
-        # A group left with one item forms no pair; dropping it is exact.
-        sizes = kept.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
-        kept = kept.join(sizes.where(F.col("_k") >= 2).select(*group_cols), list(group_cols), "left_semi")
+        # Once it is counted, Spark knows the size of this list, and shuffles the items for the join only if the list is long.
+        frequent = freq.where(F.col("_f") >= t).select(item).cache()
+        frequent.count()
+        kept = items.join(frequent, item, "left_semi").checkpoint()  # read for both sides of the pairs
+        frequent.unpersist()
         counts = pair_counts(kept, group_cols, item, "track_a", "track_b").where(F.col("n") >= t)
         counts = counts.cache()
         if t <= 1 or counts.count() >= n:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import graph as g
+from tests.shuffles import shuffled_rows
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -76,6 +77,23 @@ def test_pairs_of_a_large_group_are_made_by_many_tasks(spark):
     assert len(tasks) >= 4 and max(tasks.values()) < len(found) / 2
 
 
+@pytest.mark.parametrize("chunk", [2, 1000])
+def test_pairs_of_odd_rows(spark, chunk):
+    groups = {"twice": ["a", "b", "b", "c"], "unknown": ["a", None, "c"], None: ["a", "b"], "same": ["d", "d"], "one": ["a"]}
+    items = spark.createDataFrame([(s, i) for s, ids in groups.items() for i in ids], "sid string, item string")
+    counts = g.pair_counts(items, ["sid"], "item", "x", "y")
+    assert sorted(map(tuple, counts.collect())) == [("a", "b", 2), ("a", "c", 2), ("b", "c", 2)]
+    assert g.pair_counts(items.limit(0), ["sid"], "item", "x", "y").count() == 0
+
+
+def test_items_are_shuffled_once(spark):
+    rows = [(s, i) for s in range(50) for i in range(s % 7)]
+    items = spark.createDataFrame(rows, "sid int, item int").checkpoint()
+    pairs = g.group_pairs(items, ["sid"], "item", "a", "b")
+    assert len(pairs.collect()) == sum((s % 7) * (s % 7 - 1) // 2 for s in range(50))
+    assert shuffled_rows(pairs) == len(rows)
+
+
 def test_top_pairs_exact(spark):
     groups = {
         "s1": ["a", "b", "c"],
