@@ -1,13 +1,15 @@
 """Comparisons of every row with every other, block by block.
 
-Rows are packed into blocks, and each pair of blocks is compared in a task of its
-own, which passes on results only. So blocks are all that is shuffled, never pairs
-of rows, and a task holds two blocks whatever the size of the table.
+Rows are packed into blocks. A task compares one pair of blocks, or one block with a
+few others in turn, and passes on results only. So blocks are all that is shuffled,
+never pairs of rows, and what a task holds does not grow with the number of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from cadence.operators.numbering import settled
 
 #: Blocks number the root of the rows over this, so that blocks and their number grow alike.
 ROWS_SCALE = 20_000
+#: So many blocks are compared with the same one in turn if only the best results of all are kept.
+IN_TURN = 3
 
 
 def block_count(rows: int) -> int:
@@ -44,21 +48,38 @@ def compare_blocks(
     schema: str,
     *,
     once: bool = False,
+    keep: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """What ``compare`` yields for every block of ``left`` with every block of ``right``.
 
     Both come from :func:`packed` and have blocks from 0 to ``blocks - 1``. With
     ``once``, two different blocks meet in one order only, the smaller number first.
+
+    ``keep`` picks the results to pass on from those that a block of ``left`` has had so
+    far. Blocks of ``right`` then meet it a few in turn, so that fewer results are
+    shuffled. It may be left with results that other tasks surpass. Not for use with ``once``.
     """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                yield from compare(*(pa.ipc.open_stream(x.as_buffer()).read_all() for x in (a, b)))
+    def found(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        for _, a, b in rows:
+            yield from compare(*(pa.ipc.open_stream(x.as_buffer()).read_all() for x in (a, b)))
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("i").to_pylist(), batch.column("a"), batch.column("b")))
+        if keep is None:
+            yield from found(rows)
+            return
+        for _, same in groupby(rows, itemgetter(0)):
+            kept: list[pa.RecordBatch] = []
+            for row in same:
+                if several := [*kept, *found([row])]:
+                    kept = keep(pa.Table.from_batches(several)).to_batches()
+            yield from kept
+
+    turns = -(-blocks // IN_TURN) if keep else blocks
     first, last = F.lit(0), F.lit(blocks - 1)
-    a = left.select(F.col("block").alias("i"), F.explode(F.sequence(F.col("block") if once else first, last)).alias("j"), F.col("data").alias("a"))
-    b = right.select(F.explode(F.sequence(first, F.col("block") if once else last)).alias("i"), F.col("block").alias("j"), F.col("data").alias("b"))
+    a = left.select(F.col("block").alias("i"), F.explode(F.sequence(F.col("block") if once else first, F.lit(turns - 1))).alias("turn"), F.col("data").alias("a"))
+    b = right.select(F.explode(F.sequence(first, F.col("block") if once else last)).alias("i"), F.pmod("block", F.lit(turns)).alias("turn"), F.col("data").alias("b"))
     # A fixed number of partitions: blocks are small for the work they make, so adaptive execution would merge them.
-    a, b = (side.repartition(blocks * blocks, "i", "j") for side in (a, b))
-    return a.hint("merge").join(b, ["i", "j"]).select("a", "b").mapInArrow(pairs, schema)
+    a, b = (side.repartition(blocks * blocks, "i", "turn") for side in (a, b))
+    return a.hint("merge").join(b, ["i", "turn"]).select("i", "a", "b").mapInArrow(pairs, schema)

@@ -21,15 +21,16 @@ def similar_sets(members: DataFrame, n: int, least: int, blocks: int | None = No
     ``common / sqrt(size * other size)``; ties go to more common members, then to
     the smaller name. Only sets with ``least`` common members count.
 
-    Sets are compared block by block, and each block passes on the best ``n`` of a
+    Sets are compared block by block, and each task passes on the best ``n`` of a
     set only. So a member of very many sets costs time, but its pairs of sets are
     never stored or sent.
     """
     large = members.groupBy("name").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least)
     # Names are numbered in their order, so that numbers decide ties as names do.
-    names = settled(numbered(large.select("name"), "i", "name"))
+    # They are of the type that comparisons give back, so that the ranked sets need no further shuffle to get their names.
+    names = settled(numbered(large.select("name"), "i", "name").select("name", F.col("i").cast("int")))
     people = numbered(members.select("member").distinct(), "m", "member")
-    coded = members.join(names, "name").join(people, "member").select(F.col("i").cast("int"), F.col("m").cast("int"))
+    coded = members.join(names, "name").join(people, "member").select("i", F.col("m").cast("int"))
     coded = settled(coded)
     blocks = blocks or block_count(coded.count())
     sets = packed(coded.withColumn("block", F.pmod("i", F.lit(blocks))))
@@ -37,10 +38,20 @@ def similar_sets(members: DataFrame, n: int, least: int, blocks: int | None = No
     def closest(left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
         return _closest(left, right, n, least)
 
-    found = compare_blocks(sets, sets, blocks, closest, "i int, j int, common long, similarity double")
-    best = top_k_per_group(found, ["i"], [F.desc("similarity"), F.desc("common"), F.col("j")], n)
+    def best(found: pa.Table) -> pa.Table:
+        return _best(found, n)
+
+    found = compare_blocks(sets, sets, blocks, closest, "i int, j int, common long, similarity double", keep=best)
+    ranked = top_k_per_group(found, ["i"], [F.desc("similarity"), F.desc("common"), F.col("j")], n)
     others = names.select(F.col("name").alias("other"), F.col("i").alias("j"))
-    return best.join(names, "i").join(others, "j").select("name", "rank", "other", "common", "similarity")
+    return ranked.join(names, "i").join(others, "j").select("name", "rank", "other", "common", "similarity")
+
+
+def _best(found: pa.Table, n: int) -> pa.Table:
+    """The first ``n`` rows of each set ``i`` in the order of the ranking."""
+    found = found.sort_by([("i", "ascending"), ("similarity", "descending"), ("common", "descending"), ("j", "ascending")])
+    sets = found["i"].to_numpy()
+    return found.filter(pa.array(np.arange(len(sets)) - np.searchsorted(sets, sets) < n))
 
 
 def _closest(left: pa.Table, right: pa.Table, n: int, least: int) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators.similar_sets import similar_sets
+from tests.shuffles import shuffled_rows
 
 
-@pytest.mark.parametrize("blocks", [None, 1, 4])
+@pytest.mark.parametrize("blocks", [None, 1, 4, 7])
 def test_closest_sets(spark, blocks):
     rng = random.Random(3)
     sets = {f"s{i}": {"busy", *rng.sample("abcdefghijkl", rng.randint(0, 6))} for i in range(60)}
     rows = [(name, member) for name, members in sets.items() for member in members]
+    rows += [(None, "busy"), (None, "a"), ("s1", None)]  # unknown names and members count for nothing
     got = similar_sets(spark.createDataFrame(rows, "name string, member string"), 5, 2, blocks)
     want = []
     for a, own in sets.items():
@@ -31,3 +33,12 @@ def test_sets_that_all_share_one_member(spark):
     found = similar_sets(rows, 20, 2)
     assert found.count() == 3000 * 9
     assert found.where("left(name, 4) != left(other, 4) or common != 2").count() == 0
+
+
+def test_blocks_compared_in_turn_pass_on_their_best_together(spark):
+    rng = random.Random(5)
+    rows = [(f"s{i}", member) for i in range(300) for member in rng.sample("abcdefghijkl", 6)]
+    found = similar_sets(spark.createDataFrame(rows, "name string, member string"), 5, 2, blocks=6)
+    assert len(found.collect()) == 300 * 5
+    # The best of two turns of three blocks, the ranked sets on the way to their names, the names twice, and the blocks.
+    assert shuffled_rows(found) <= 300 * 5 * 2 + 300 * 5 + 300 * 2 + 6 * 2 + 6 * 6
